@@ -2,50 +2,64 @@
 
 CSV needs care to round-trip every value: spaces at both ends, the empty
 string, the text 'NULL' and a real NULL must stay distinct, and long or
-multi-line values must survive. The options below write every value quoted
-with doubled inner quotes, keep surrounding spaces, write NULL as an empty
-unquoted field and the empty string as ``""``.
+multi-line values must survive. Values are written with doubled inner quotes
+and surrounding spaces kept; NULL is an empty unquoted field and the empty
+string a quoted ``""``. Spark's reader turns both into the same empty text
+before its NULL test, so on reading a quoted empty field is mapped to a
+marker character that never stands alone in the data, and the marker back to
+the empty string.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "encoding": "UTF-8",
 }
+EMPTY_MARKER = "\u0000"
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "emptyValue": EMPTY_MARKER, "multiLine": "true"}
 
 FORMATS = ("csv", "json", "parquet", "orc", "avro")
 
 
-def _options(fmt: str) -> dict[str, str]:
+def _options(fmt: str, reading: bool = True) -> dict[str, str]:
     if fmt == "csv":
-        return dict(CSV_OPTIONS)
-    if fmt == "json":
+        return dict(CSV_READ_OPTIONS if reading else CSV_WRITE_OPTIONS)
+    if fmt == "json" and not reading:
         return {"ignoreNullFields": "false"}
     return {}
 
 
+def restore_empty(df: DataFrame, fmt: str) -> DataFrame:
+    """Map the CSV empty-string marker back to ''; other formats pass through."""
+    if fmt != "csv":
+        return df
+    return df.select(*[
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+
+
 def write_format(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> None:
     """Write ``df`` in ``fmt`` with options that keep every value intact."""
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; choose one of {FORMATS}")
-    df.write.mode(mode).format(fmt).options(**_options(fmt)).save(path)
+    df.write.mode(mode).format(fmt).options(**_options(fmt, reading=False)).save(path)
 
 
 def read_format(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     """Read files in ``fmt`` with a declared schema; nothing is inferred."""
-    return spark.read.format(fmt).options(**_options(fmt)).schema(schema).load(path)
+    return restore_empty(
+        spark.read.format(fmt).options(**_options(fmt)).schema(schema).load(path), fmt)
 
 
 def copy_to_parquet(spark: SparkSession, csv_path: str, out_path: str,
@@ -80,7 +94,9 @@ def register_table(spark: SparkSession, table: str, path: str, fmt: str,
     """
     opts = _options(fmt)
     props = {"classification": fmt, **(properties or {})}
-    options_sql = (" OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in opts.items()) + ")"
+    def literal(v: str) -> str:
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'").replace(EMPTY_MARKER, "\\u0000") + "'"
+    options_sql = (" OPTIONS (" + ", ".join(f"'{k}' {literal(v)}" for k, v in opts.items()) + ")"
                    if opts else "")
     props_sql = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
     spark.sql(
@@ -93,7 +109,7 @@ def convert_format(spark: SparkSession, df: DataFrame, fmt: str, path: str,
     """Write ``df`` as ``fmt``, register it with its classification, read it back."""
     write_format(df, path, fmt)
     register_table(spark, table, path, fmt, df.schema, if_not_exists=False)
-    return spark.table(table)
+    return restore_empty(spark.table(table), fmt)
 
 
 # ------------------------------------------------------------- publication
