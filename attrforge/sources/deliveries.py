@@ -50,23 +50,15 @@ def separator(first_line: Column) -> Column:
                   F.lit(";")).otherwise(F.lit(","))
 
 
-def _for_sep(sep: Column, build) -> Column:
-    return F.when(sep == ";", build(";")).otherwise(build(","))
+def _by_sep(sep: Column, build) -> Column:
+    """A per-separator literal (a pattern or header text), chosen per row."""
+    return F.when(sep == ";", F.lit(build(";"))).otherwise(F.lit(build(",")))
 
 
 def is_header(clean: Column, sep: Column) -> Column:
     folded = F.lower(clean)
-    return _for_sep(sep, lambda s: folded.isin(*[h.replace(",", s) for h in HEADERS]))
-
-
-def split_fields(clean: Column, sep: Column) -> Column:
-    """Raw field texts (still quoted) of a line that passed the grammar check."""
-    return _for_sep(sep, lambda s: F.regexp_extract_all(
-        F.concat(F.lit(s), clean), F.lit(f"{s}({_field_re(s)})"), 1))
-
-
-def balanced(clean: Column, sep: Column) -> Column:
-    return (F.instr(clean, '"') == 0) | _for_sep(sep, lambda s: clean.rlike(_line_re(s)))
+    return (folded == _by_sep(sep, lambda s: HEADERS[0].replace(",", s))) | \
+        (folded == _by_sep(sep, lambda s: HEADERS[1].replace(",", s)))
 
 
 def unquote(field: Column) -> Column:
@@ -83,32 +75,39 @@ def parse_lines(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
     of the same delivery) plus any delivery columns to carry along. Header and
     blank lines are removed, or with ``keep_skipped`` kept and flagged in a
     ``skipped`` column; every other line gets fields and a reason.
+
+    The separator selects pattern values, not separate expression trees, so
+    the generated code stays small; each costly step (cleaning, the grammar
+    test, the split) is computed once per line in its own projection.
     """
-    clean = clean_line(F.col("line"), F.col("line_no"))
+    keep = [c for c in lines.columns if c != "first_line"]
     first = clean_line(F.col("first_line"), F.lit(1))
-    sep = separator(first)
-    staged = lines.select("*", clean.alias("_clean"), sep.alias("_sep"))
+    step1 = lines.select(*keep, clean_line(F.col("line"), F.col("line_no")).alias("_clean"),
+                         separator(first).alias("_sep"))
     skipped = (F.col("_clean").isNull() | (F.col("_clean") == "")
                | ((F.col("line_no") == 1) & is_header(F.col("_clean"), F.col("_sep"))))
-    staged = staged.select("*", skipped.alias("skipped"))
+    step2 = step1.select("*", skipped.alias("skipped"))
     if not keep_skipped:
-        staged = staged.where(~F.col("skipped"))
-    ok_quotes = balanced(F.col("_clean"), F.col("_sep"))
-    fields = F.when(ok_quotes, split_fields(F.col("_clean"), F.col("_sep")))
-    staged = staged.select("*", ok_quotes.alias("_balanced"), fields.alias("_fields"))
-    third = unquote(F.col("_fields")[2])
+        step2 = step2.where(~F.col("skipped"))
+    line_re = _by_sep(F.col("_sep"), _line_re)
+    field_re = _by_sep(F.col("_sep"), lambda s: f"{s}({_field_re(s)})")
+    ok_quotes = (F.instr(F.col("_clean"), '"') == 0) | F.regexp_like(F.col("_clean"), line_re)
+    step3 = step2.select("*", ok_quotes.alias("_balanced"))
+    raw = F.when(F.col("_balanced") & ~F.col("skipped"),
+                 F.regexp_extract_all(F.concat(F.col("_sep"), F.col("_clean")), field_re, F.lit(1)))
+    step4 = step3.select("*", F.transform(raw, unquote).alias("_f"))
+    third = F.col("_f")[2]
     good_source = third.isNull() | (third.rlike("^-?[0-9]+$") & third.try_cast("bigint").isNotNull())
     reason = (F.when(F.col("skipped"), F.lit(None).cast("string"))
               .when(~F.col("_balanced"), F.lit("unbalanced_quote"))
-              .when(F.size("_fields") != 3, F.lit("field_count"))
+              .when(F.size("_f") != 3, F.lit("field_count"))
               .when(~good_source, F.lit("bad_sourceid")))
-    staged = staged.select("*", reason.alias("reason"))
+    step5 = step4.select("*", reason.alias("reason"))
     valid = F.col("reason").isNull() & ~F.col("skipped")
-    return staged.select(
-        *[c for c in lines.columns if c not in ("first_line",)],
-        *(["skipped"] if keep_skipped else []),
-        F.when(valid, unquote(F.col("_fields")[0])).alias("email"),
-        F.when(valid, unquote(F.col("_fields")[1])).alias("entry"),
+    return step5.select(
+        *keep, *(["skipped"] if keep_skipped else []),
+        F.when(valid, F.col("_f")[0]).alias("email"),
+        F.when(valid, F.col("_f")[1]).alias("entry"),
         F.when(valid, third.try_cast("bigint")).alias("sourceid_parsed"),
         "reason")
 

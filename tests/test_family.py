@@ -37,6 +37,7 @@ CASES = [
     ("golden_to_long", family.golden_to_long),
     ("completeness_histogram", family.completeness_histogram),
     ("publish_versioned_table", family.publish_versioned_table),
+    ("impute_gender_from_firstname", analytics.impute_gender_from_firstname),
 ]
 
 
