@@ -129,38 +129,44 @@ def resolve_max_long(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("email", "attribute", "value")
 
 
-def add_attribute_loop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow the golden table one attribute at a time, in ascending name order.
+def grow_by_attribute(spark: SparkSession, long: DataFrame, database: str, name: str,
+                      work: str, order: list[str] | None = None) -> DataFrame:
+    """Grow the golden table ``database.name`` one attribute at a time.
 
     All attributes are resolved once and stored partitioned by attribute, so
     each step reads only its own partition. Each step merges that attribute
     into the current version (a full outer join on the key, NULL-safe so the
-    NULL key stays one row), saves a new table version, repoints the view and
-    drops the previous version.
+    NULL key stays one row), saves a new table version, repoints the name and
+    drops the previous version. ``order`` defaults to ascending names; the
+    list is as long as the number of attributes.
     """
-    root = run_dir(spark, "add_attribute")
-    resolved = resolve_max(family_long(family(spark, data_dir)))
-    resolved.write.mode("overwrite").partitionBy("attribute").parquet(f"{root}/resolved")
-    stored = spark.read.parquet(f"{root}/resolved")
-    names = sorted(r.attribute for r in stored.select("attribute").distinct().collect())
-    db = run_database(spark, "add_attribute")
+    resolved = resolve_max(family_long(long))
+    resolved.write.mode("overwrite").partitionBy("attribute").parquet(f"{work}/resolved")
+    stored = spark.read.parquet(f"{work}/resolved")
+    names = order or sorted(r.attribute for r in stored.select("attribute").distinct().collect())
     empty = F.create_map().cast("map<string,string>")
     current = spark.createDataFrame([], "email string, attributes map<string,string>")
-    for name in names:
-        step = stored.where(F.col("attribute") == name).select(
+    for attr in names:
+        step = stored.where(F.col("attribute") == attr).select(
             F.col("email").alias("_k"), F.col("value").alias("_v"))
         merged = current.join(step, current["email"].eqNullSafe(step["_k"]), "full_outer")
         key = F.coalesce(F.col("email"), F.col("_k"))
         addition = F.when(F.col("_v").isNotNull() & key.isNotNull(),
-                          F.create_map(F.lit(name), F.col("_v"))).otherwise(empty)
+                          F.create_map(F.lit(attr), F.col("_v"))).otherwise(empty)
         grown = merged.select(
             key.alias("email"),
             F.map_concat(F.coalesce(F.col("attributes"), empty), addition).alias("attributes"))
-        files.publish_version(spark, grown, db, "golden", drop_previous=True)
-        current = spark.table(f"{db}.golden")
+        files.publish_version(spark, grown, database, name, drop_previous=True)
+        current = spark.table(f"{database}.{name}")
     return current
 
 
+def add_attribute_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The family golden table grown one attribute at a time, in name order."""
+    return grow_by_attribute(spark, family(spark, data_dir), run_database(spark, "add_attribute"),
+                             "golden", run_dir(spark, "add_attribute"))
+
+
 def partition_observations_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.store_partitioned(family(spark, data_dir),
                                    run_dir(spark, "observations_by_attribute"), "attribute") \
