@@ -60,7 +60,7 @@ def approx_age_quantiles(raw_age: DataFrame, accuracy: int = 10000) -> DataFrame
                                        for i, name in enumerate(("q25", "q50", "q75"))])
 
 
-def source_key_sketches(long: DataFrame, lg_nom_entries: int = 16) -> DataFrame:
+def source_key_sketches(long: DataFrame, lg_nom_entries: int = 15) -> DataFrame:
     """One theta sketch of the normalized key set per source."""
     keys = long.select("sourceid", normalized_key("email").alias("key")).where(
         F.col("key").isNotNull() & F.col("sourceid").isNotNull())
@@ -68,17 +68,20 @@ def source_key_sketches(long: DataFrame, lg_nom_entries: int = 16) -> DataFrame:
         F.theta_sketch_agg("key", lg_nom_entries).alias("sketch"))
 
 
-def approx_source_overlap(long: DataFrame, lg_nom_entries: int = 16) -> DataFrame:
+def approx_source_overlap(long: DataFrame, lg_nom_entries: int = 15) -> DataFrame:
     """Estimated Jaccard similarity of every pair of sources' key sets.
 
     The pairing runs over one compact sketch per source; its size is the
-    square of the number of sources, independent of the data volume.
+    square of the number of sources, independent of the data volume. With
+    2^15 retained hashes the Jaccard estimate's standard error stays below
+    0.003, and sets smaller than that are counted exactly.
     """
-    sk = source_key_sketches(long, lg_nom_entries)
+    sk = source_key_sketches(long, lg_nom_entries).select(
+        "sourceid", "sketch", F.theta_sketch_estimate("sketch").alias("n"))
     a, b = sk.alias("a"), sk.alias("b")
     pairs = a.join(b, F.col("a.sourceid") < F.col("b.sourceid"))
     inter = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
-    union = F.theta_sketch_estimate(F.theta_union("a.sketch", "b.sketch", lg_nom_entries))
+    union = F.col("a.n") + F.col("b.n") - inter
     return pairs.select(F.col("a.sourceid").alias("source_a"), F.col("b.sourceid").alias("source_b"),
                         F.when(union > 0, inter / union).otherwise(F.lit(0.0))
                         .cast("double").alias("jaccard_estimate"))

@@ -35,14 +35,28 @@ def _trust_lookup(trust: dict[int, float]):
     return F.create_map(*pairs)
 
 
-def winning_claims_per_source(stored: DataFrame, trust: dict[int, float]) -> DataFrame:
-    """One round: per source, how many of its claims hold the winning value."""
-    weight = F.element_at(_trust_lookup(trust), F.col("sourceid"))
-    scored = stored.groupBy("key", "attribute", "value").agg(
-        F.round(F.sum(weight), SCORE_DECIMALS).alias("score"),
-        F.collect_list("sourceid").alias("sources"))
-    winners = scored.groupBy("key", "attribute").agg(
-        F.max(F.struct("score", "value", "sources")).alias("w"))
+def claims_by_value(c: DataFrame) -> DataFrame:
+    """Claims grouped per (key, attribute, value) with the list of claiming sources.
+
+    A list holds at most one entry per source, so its length is bounded by
+    the number of sources.
+    """
+    return c.groupBy("key", "attribute", "value").agg(
+        F.array_sort(F.collect_list("sourceid")).alias("sources"))
+
+
+def winning_claims_per_source(by_value: DataFrame, trust: dict[int, float]) -> DataFrame:
+    """One round: per source, how many of its claims hold the winning value.
+
+    A value's score is computed on its own row from its source list; only
+    the winner search per (key, attribute) shuffles, with its partial max
+    taken before the shuffle, and the per-source counts are tiny.
+    """
+    lookup = _trust_lookup(trust)
+    score = F.round(F.aggregate("sources", F.lit(0.0).cast("double"),
+                                lambda acc, s: acc + F.element_at(lookup, s)), SCORE_DECIMALS)
+    winners = by_value.groupBy("key", "attribute").agg(
+        F.max(F.struct(score.alias("score"), F.col("value"), F.col("sources"))).alias("w"))
     return (winners.select(F.explode("w.sources").alias("sourceid"))
             .groupBy("sourceid").agg(F.count("*").alias("wins")))
 
@@ -51,19 +65,20 @@ def discover_trust(long: DataFrame, rounds: int = 10, initial: float = 0.8,
                    work_path: str | None = None) -> DataFrame:
     """Run ``rounds`` rounds and return ``(sourceid, claims, trust)``.
 
-    The claims are written once to ``work_path`` (when given) so that every
-    round scans stored data instead of recomputing the distinct claims.
+    The claims, grouped by value, are written once to ``work_path`` (when
+    given) so that every round scans stored data instead of recomputing them.
     """
     spark = long.sparkSession
-    c = claims(long)
+    by_value = claims_by_value(claims(long))
     if work_path:
-        c.write.mode("overwrite").parquet(work_path)
-        c = spark.read.parquet(work_path)
-    per_source = c.groupBy("sourceid").agg(F.count("*").alias("claims"))
+        by_value.write.mode("overwrite").parquet(work_path)
+        by_value = spark.read.parquet(work_path)
+    per_source = (by_value.select(F.explode("sources").alias("sourceid"))
+                  .groupBy("sourceid").agg(F.count("*").alias("claims")))
     totals = {r.sourceid: r.claims for r in per_source.collect()}
     trust = {s: initial for s in totals}
     for _ in range(rounds):
-        wins = {r.sourceid: r.wins for r in winning_claims_per_source(c, trust).collect()}
+        wins = {r.sourceid: r.wins for r in winning_claims_per_source(by_value, trust).collect()}
         trust = {s: wins.get(s, 0) / n for s, n in totals.items()}
     final = _trust_lookup(trust) if trust else F.create_map().cast("map<bigint,double>")
     return per_source.select("sourceid", F.col("claims").cast("bigint"),

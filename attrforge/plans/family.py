@@ -108,6 +108,11 @@ def publish_wide(spark: SparkSession, golden_map: DataFrame, path: str) -> DataF
     """Store the map-form golden table as one column per attribute."""
     attrs = golden_map.select(F.explode(F.map_keys("attributes")).alias("attribute"))
     columns = unique_column_names(spark, attrs)
+    # A wide row costs far more to build than its map form weighs, so a map
+    # table small enough to sit in a few partitions is spread over all cores.
+    cores = spark.sparkContext.defaultParallelism
+    if golden_map.rdd.getNumPartitions() < cores:
+        golden_map = golden_map.repartition(cores)
     wide = widen_map(golden_map, dict(sorted(columns.items())))
     wide.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
