@@ -25,6 +25,18 @@ def _pairs(sources: Column) -> Column:
                                F.element_at(sources, j).alias("b")))))
 
 
+def source_pairs(sources: DataFrame) -> DataFrame:
+    """Every pair ``source_a < source_b`` of the distinct sources in ``sources``.
+
+    The pairs come from one sorted list of all sources, whose length is the
+    number of sources, so no join of the sources with themselves is planned.
+    """
+    listed = sources.where(F.col("sourceid").isNotNull()).agg(
+        F.array_sort(F.collect_set("sourceid")).alias("sources"))
+    return listed.select(F.explode(_pairs(F.col("sources"))).alias("p")).select(
+        F.col("p.a").alias("source_a"), F.col("p.b").alias("source_b"))
+
+
 def _weighted_pairs(sets: DataFrame, group: list[str], count: str) -> DataFrame:
     return sets.select(*group, count, F.explode(_pairs(F.col("sources"))).alias("p")).select(
         *group, F.col("p.a").alias("source_a"), F.col("p.b").alias("source_b"), count)
@@ -44,10 +56,9 @@ def key_overlap(long: DataFrame) -> DataFrame:
             .groupBy("sources").agg(F.count("*").alias("n")))
     shared = (_weighted_pairs(sets, [], "n")
               .groupBy("source_a", "source_b").agg(F.sum("n").alias("shared")))
-    a, b = per_source.alias("a"), per_source.alias("b")
-    all_pairs = a.join(b, F.col("a.sourceid") < F.col("b.sourceid")).select(
-        F.col("a.sourceid").alias("source_a"), F.col("b.sourceid").alias("source_b"),
-        F.col("a.keys").alias("keys_a"), F.col("b.keys").alias("keys_b"))
+    keys_a = per_source.select(F.col("sourceid").alias("source_a"), F.col("keys").alias("keys_a"))
+    keys_b = per_source.select(F.col("sourceid").alias("source_b"), F.col("keys").alias("keys_b"))
+    all_pairs = source_pairs(per_source).join(keys_a, "source_a").join(keys_b, "source_b")
     out = all_pairs.join(shared, ["source_a", "source_b"], "left").fillna(0, subset=["shared"])
     return out.select(
         "source_a", "source_b", F.col("keys_a").cast("bigint"), F.col("keys_b").cast("bigint"),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrforge.functions.text import normalized_key, trim_spaces
+from attrforge.operators.overlap import source_pairs
 
 
 def approx_distinct_keys(long: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -78,10 +79,13 @@ def approx_source_overlap(long: DataFrame, lg_nom_entries: int = 15) -> DataFram
     """
     sk = source_key_sketches(long, lg_nom_entries).select(
         "sourceid", "sketch", F.theta_sketch_estimate("sketch").alias("n"))
-    a, b = sk.alias("a"), sk.alias("b")
-    pairs = a.join(b, F.col("a.sourceid") < F.col("b.sourceid"))
-    inter = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
-    union = F.col("a.n") + F.col("b.n") - inter
-    return pairs.select(F.col("a.sourceid").alias("source_a"), F.col("b.sourceid").alias("source_b"),
+    a = sk.select(F.col("sourceid").alias("source_a"), F.col("sketch").alias("sketch_a"),
+                  F.col("n").alias("n_a"))
+    b = sk.select(F.col("sourceid").alias("source_b"), F.col("sketch").alias("sketch_b"),
+                  F.col("n").alias("n_b"))
+    pairs = source_pairs(sk.select("sourceid")).join(a, "source_a").join(b, "source_b")
+    inter = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    union = F.col("n_a") + F.col("n_b") - inter
+    return pairs.select("source_a", "source_b",
                         F.when(union > 0, inter / union).otherwise(F.lit(0.0))
                         .cast("double").alias("jaccard_estimate"))

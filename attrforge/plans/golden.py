@@ -75,27 +75,31 @@ STAGERS = {"gender": stage_gender, "age": stage_age,
 # Cleaning takes ``(email, entry)``, from staging or from a plain copy.
 
 
-def clean_gender(pairs: DataFrame) -> DataFrame:
+def _distinct(df: DataFrame, distinct: bool) -> DataFrame:
+    return df.distinct() if distinct else df
+
+
+def clean_gender(pairs: DataFrame, distinct: bool = True) -> DataFrame:
     """Lower and trim both; recode whole cells male/female to m/f in both; keep m, f."""
     normalized = pairs.select(normalized_key("email").alias("email"),
                               normalized_key("entry").alias("gender"))
     recoded = normalized.select(recode_whole("email", GENDER_RECODE).alias("email"),
                                 recode_whole("gender", GENDER_RECODE).alias("gender"))
-    return recoded.where(F.col("gender").isin("m", "f")).distinct()
+    return _distinct(recoded.where(F.col("gender").isin("m", "f")), distinct)
 
 
-def clean_age(pairs: DataFrame) -> DataFrame:
+def clean_age(pairs: DataFrame, distinct: bool = True) -> DataFrame:
     """Lower and trim both, pad or cut the age to 3 characters; no row filtered."""
-    return pairs.select(normalized_key("email").alias("email"),
-                        pad_or_cut(normalized_key("entry")).alias("age")).distinct()
+    return _distinct(pairs.select(normalized_key("email").alias("email"),
+                                  pad_or_cut(normalized_key("entry")).alias("age")), distinct)
 
 
-def clean_income(staged: DataFrame) -> DataFrame:
-    return staged.select("email", F.col("entry").alias("net_income")).distinct()
+def clean_income(staged: DataFrame, distinct: bool = True) -> DataFrame:
+    return _distinct(staged.select("email", F.col("entry").alias("net_income")), distinct)
 
 
-def clean_ethnicity(staged: DataFrame) -> DataFrame:
-    return staged.select("email", F.col("entry").alias("ethnicity")).distinct()
+def clean_ethnicity(staged: DataFrame, distinct: bool = True) -> DataFrame:
+    return _distinct(staged.select("email", F.col("entry").alias("ethnicity")), distinct)
 
 
 CLEANERS = {"gender": clean_gender, "age": clean_age,
@@ -108,6 +112,16 @@ def cleaned_pairs(raw_by_column: dict[str, DataFrame]) -> dict[str, DataFrame]:
             for c, raw in raw_by_column.items()}
 
 
+def cleaned_rows(raw_by_column: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Like :func:`cleaned_pairs` with repeats kept.
+
+    The greatest value and the set of keys do not depend on repeats, so the
+    golden record skips the per-attribute de-duplication and its shuffles.
+    """
+    return {c: CLEANERS[c](STAGERS[c](raw.select("email", "entry")), distinct=False)
+            for c, raw in raw_by_column.items()}
+
+
 def cleaned_long(cleaned: dict[str, DataFrame]) -> DataFrame:
     """Stack cleaned pairs as ``(email, attribute, value)``."""
     parts = [df.select("email", F.lit(c).alias("attribute"), F.col(c).alias("value"))
@@ -208,7 +222,7 @@ def golden_record_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden record as a lazy frame, without storing intermediate layers."""
-    return golden_from_long(cleaned_long(cleaned_pairs(_raw_coded(spark, data_dir))))
+    return golden_from_long(cleaned_long(cleaned_rows(_raw_coded(spark, data_dir))))
 
 
 # ------------------------------------------------------- normalized variants
