@@ -138,32 +138,41 @@ def grow_by_attribute(spark: SparkSession, long: DataFrame, database: str, name:
                       work: str, order: list[str] | None = None) -> DataFrame:
     """Grow the golden table ``database.name`` one attribute at a time.
 
-    All attributes are resolved once and stored partitioned by attribute, so
-    each step reads only its own partition. Each step merges that attribute
-    into the current version (a full outer join on the key, NULL-safe so the
-    NULL key stays one row), saves a new table version, repoints the name and
-    drops the previous version. ``order`` defaults to ascending names; the
-    list is as long as the number of attributes.
+    All attributes are resolved once (greatest entry per normalized key) into
+    a staging folder partitioned by attribute. Each step then appends one
+    attribute's partition to the table folder, so every attribute is written
+    once and the total I/O stays linear in the data, not quadratic in the
+    number of attributes. A version is an external table over that folder
+    whose partitions are the attributes added so far, so later appends never
+    change an earlier version. ``name`` is a view gathering each key's
+    ``MAP<attribute, value>`` from the current version; after it is
+    repointed, the previous version's table entry is dropped (its files are
+    shared with the new version and stay). ``order`` defaults to ascending
+    names; the list is as long as the number of attributes.
     """
     resolved = resolve_max(family_long(long))
     resolved.write.mode("overwrite").partitionBy("attribute").parquet(f"{work}/resolved")
-    stored = spark.read.parquet(f"{work}/resolved")
-    names = order or sorted(r.attribute for r in stored.select("attribute").distinct().collect())
-    empty = F.create_map().cast("map<string,string>")
-    current = spark.createDataFrame([], "email string, attributes map<string,string>")
-    for attr in names:
-        step = stored.where(F.col("attribute") == attr).select(
-            F.col("email").alias("_k"), F.col("value").alias("_v"))
-        merged = current.join(step, current["email"].eqNullSafe(step["_k"]), "full_outer")
-        key = F.coalesce(F.col("email"), F.col("_k"))
-        addition = F.when(F.col("_v").isNotNull() & key.isNotNull(),
-                          F.create_map(F.lit(attr), F.col("_v"))).otherwise(empty)
-        grown = merged.select(
-            key.alias("email"),
-            F.map_concat(F.coalesce(F.col("attributes"), empty), addition).alias("attributes"))
-        files.publish_version(spark, grown, database, name, drop_previous=True)
-        current = spark.table(f"{database}.{name}")
-    return current
+    staged = spark.read.parquet(f"{work}/resolved")
+    names = order or sorted(r.attribute for r in staged.select("attribute").distinct().collect())
+    folder = f"{work}/golden_long"
+    previous = None
+    for i, attr in enumerate(names, start=1):
+        staged.where(F.col("attribute") == attr).write.mode("append") \
+            .partitionBy("attribute").parquet(folder)
+        version = f"{database}.{name}__v{i}"
+        spark.sql(f"CREATE TABLE {version} (email STRING, value STRING, attribute STRING) "
+                  f"USING parquet PARTITIONED BY (attribute) LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {version} RECOVER PARTITIONS")
+        spark.sql(f"""CREATE OR REPLACE VIEW {database}.{name} AS
+            SELECT email,
+                   CASE WHEN email IS NULL THEN CAST(map() AS MAP<STRING, STRING>)
+                        ELSE map_from_entries(array_sort(collect_list(struct(attribute AS k, value AS v))))
+                   END AS attributes
+            FROM {version} GROUP BY email""")
+        if previous:
+            spark.sql(f"DROP TABLE IF EXISTS {previous}")
+        previous = version
+    return spark.table(f"{database}.{name}")
 
 
 def add_attribute_loop(spark: SparkSession, data_dir: str) -> DataFrame:
