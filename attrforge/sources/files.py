@@ -142,14 +142,23 @@ def publish_version(spark: SparkSession, df: DataFrame, database: str, name: str
     return target
 
 
-def store_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
+def store_partitioned(df: DataFrame, path: str, column: str,
+                      rows_per_task: int = 2_000_000) -> DataFrame:
     """Store ``df`` as Parquet partitioned by ``column``, replacing earlier runs.
 
-    Rows are clustered by the partition column first, so each task writes few
-    partition folders; a salt spreads a large partition over several tasks.
+    Rows are clustered by the partition column so each task writes few
+    folders. A partition value with more than ``rows_per_task`` rows is split
+    over several tasks by a hash salt sized from its row count, so a hot value
+    does not land on one task while small values still get one file each. The
+    per-value counts have one row per partition folder and are broadcast.
     """
-    from pyspark.sql import functions as F
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = df.repartition(n, F.col(column), (F.abs(F.xxhash64(*df.columns)) % 8))
-    salted.write.mode("overwrite").partitionBy(column).parquet(path)
+    counts = df.groupBy(column).agg(F.count("*").alias("_n"))
+    pieces = F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_task)), F.lit(1))
+    salted = (df.join(F.broadcast(counts), column)
+              .withColumn("_salt", F.pmod(F.xxhash64(*df.columns), pieces)))
+    # An explicit task count: adaptive execution would otherwise merge the
+    # small partitions into one task that writes every folder in turn.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (salted.repartition(tasks, F.col(column), F.col("_salt")).drop("_n", "_salt")
+     .write.mode("overwrite").partitionBy(column).parquet(path))
     return df.sparkSession.read.parquet(path).select(*df.columns)
