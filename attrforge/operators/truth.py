@@ -61,6 +61,41 @@ def winning_claims_per_source(by_value: DataFrame, trust: dict[int, float]) -> D
             .groupBy("sourceid").agg(F.count("*").alias("wins")))
 
 
+def _run_rounds(by_value: DataFrame, rounds: int, initial: float) -> tuple[DataFrame, dict]:
+    per_source = (by_value.select(F.explode("sources").alias("sourceid"))
+                  .groupBy("sourceid").agg(F.count("*").alias("claims")))
+    totals = {r.sourceid: r.claims for r in per_source.collect()}
+    trust = {s: initial for s in totals}
+    for _ in range(rounds):
+        wins = {r.sourceid: r.wins for r in winning_claims_per_source(by_value, trust).collect()}
+        trust = {s: wins.get(s, 0) / n for s, n in totals.items()}
+    return per_source, trust
+
+
+def resolve_by_trust(long: DataFrame, rounds: int = 10, initial: float = 0.8,
+                     work_path: str | None = None) -> DataFrame:
+    """Per (key, attribute): the value whose sources carry the most trust.
+
+    Trust is estimated as in :func:`discover_trust`; the final scoring uses
+    the last round's trust, ties going to the greatest value.
+    """
+    spark = long.sparkSession
+    by_value = claims_by_value(claims(long))
+    if work_path:
+        by_value.write.mode("overwrite").parquet(work_path)
+        by_value = spark.read.parquet(work_path)
+    _, trust = _run_rounds(by_value, rounds, initial)
+    lookup = _trust_lookup(trust)
+    score = F.round(F.aggregate("sources", F.lit(0.0).cast("double"),
+                                lambda acc, s: acc + F.element_at(lookup, s)), SCORE_DECIMALS)
+    winners = by_value.groupBy("key", "attribute").agg(
+        F.max(F.struct(score.alias("score"), F.col("value"), F.size("sources").alias("n")))
+        .alias("w"))
+    return winners.select(F.col("key").alias("email"), "attribute", F.col("w.value").alias("value"),
+                          F.col("w.score").alias("score"),
+                          F.col("w.n").cast("bigint").alias("sources"))
+
+
 def discover_trust(long: DataFrame, rounds: int = 10, initial: float = 0.8,
                    work_path: str | None = None) -> DataFrame:
     """Run ``rounds`` rounds and return ``(sourceid, claims, trust)``.
@@ -73,13 +108,7 @@ def discover_trust(long: DataFrame, rounds: int = 10, initial: float = 0.8,
     if work_path:
         by_value.write.mode("overwrite").parquet(work_path)
         by_value = spark.read.parquet(work_path)
-    per_source = (by_value.select(F.explode("sources").alias("sourceid"))
-                  .groupBy("sourceid").agg(F.count("*").alias("claims")))
-    totals = {r.sourceid: r.claims for r in per_source.collect()}
-    trust = {s: initial for s in totals}
-    for _ in range(rounds):
-        wins = {r.sourceid: r.wins for r in winning_claims_per_source(by_value, trust).collect()}
-        trust = {s: wins.get(s, 0) / n for s, n in totals.items()}
+    per_source, trust = _run_rounds(by_value, rounds, initial)
     final = _trust_lookup(trust) if trust else F.create_map().cast("map<bigint,double>")
     return per_source.select("sourceid", F.col("claims").cast("bigint"),
                              F.element_at(final, F.col("sourceid")).cast("double").alias("trust"))

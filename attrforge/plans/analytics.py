@@ -49,6 +49,12 @@ def truth_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
                                 work_path=run_dir(spark, "truth_claims"))
 
 
+def resolve_by_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Family values chosen by the summed trust of the sources claiming them."""
+    return truth.resolve_by_trust(family(spark, data_dir), rounds=10, initial=0.8,
+                                  work_path=run_dir(spark, "trust_claims"))
+
+
 def impute_gender_from_firstname(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.impute_gender(_raw(spark, data_dir, "field_firstname"),
                                 g.golden_record_normalized(spark, data_dir))

@@ -120,6 +120,23 @@ def test_truth_discovery_matches_brute_force(spark, request, folder):
         assert math.isclose(got[s][1], trust[s], abs_tol=1e-9), (s, got[s], trust[s])
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_resolve_by_trust_matches_brute_force(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    fam = family_pdf(d)
+    _, trust = brute_force_trust(fam)
+    c = fam.assign(key=norm_key(fam.email), value=fam.entry.str.strip(" "))
+    c = c.dropna(subset=["key", "sourceid", "value"])
+    c = c[c.value != ""][["key", "attribute", "sourceid", "value"]].drop_duplicates()
+    scored = c.assign(t=c.sourceid.map(trust)).groupby(["key", "attribute", "value"]).t.sum()
+    scored = scored.round(9).reset_index().sort_values(
+        ["key", "attribute", "t", "value"], ascending=[True, True, False, False])
+    best = scored.drop_duplicates(["key", "attribute"])
+    expected = {(r.key, r.attribute): r.value for r in best.itertuples()}
+    got = {(r.email, r.attribute): r.value for r in analytics.resolve_by_trust(spark, d).collect()}
+    assert got == expected
+
+
 def test_truth_ties_go_to_greatest_value(spark):
     # Made-up claims: two sources disagree on one key, one source alone elsewhere.
     rows = [("age", "a@x.test", "30", 1), ("age", "a@x.test", "40", 2),
