@@ -2,10 +2,12 @@
 
 Four coded attributes (net income, ethnicity, age, gender) arrive as narrow
 raw tables ``(email, entry, sourceid)``. Each has its own staging filter and
-cleaning recipe; the recipes are kept exactly as the historical pipeline ran
-them, odd spots included (ages padded before trimming, keys trimmed for age
-and gender only, string comparison for "greatest"). The golden record holds
-one row per surviving key with the greatest cleaned value per attribute.
+cleaning recipe. The recipes are deliberately uneven (ages padded before
+trimming, keys trimmed for age and gender only, string comparison for
+"greatest") so that golden records stay identical to those built before;
+``golden_record_normalized`` is the even alternative with one key normalizer.
+The golden record holds one row per surviving key with the greatest cleaned
+value per attribute.
 
 Every job function takes ``(spark, data_dir)``, where ``data_dir`` holds the
 raw tables as ``field_<attribute>.parquet``, writes its outputs below the

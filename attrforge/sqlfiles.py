@@ -1,4 +1,4 @@
-"""Load the reference SQL stored beside a module.
+"""Load the SQL statements stored beside a module.
 
 Some jobs keep a plain SQL statement of what they compute, written for a
 generic SQL engine over views named like the input tables. A line holding

@@ -1,4 +1,4 @@
-"""Delivered files: parsing against a plain Python parser and SQL, re-deliveries, latest values."""
+"""Delivered files: parsing checked against a plain Python parser and SQL, re-deliveries, latest values."""
 
 import pandas as pd
 import pytest
@@ -9,7 +9,7 @@ from attrforge.sqlfiles import load_sql
 from compare import assert_same
 
 
-def reference_parse(line: str, sep: str):
+def plain_parse(line: str, sep: str):
     """Character-by-character CSV split: a quote opens a field only at field start."""
     fields, cur, i, quoted_field = [], "", 0, False
     at_start = True
@@ -49,7 +49,7 @@ def reference_parse(line: str, sep: str):
     return fields
 
 
-def reference_rows(deliveries_pdf, lines_pdf):
+def plain_rows(deliveries_pdf, lines_pdf):
     out = []
     attr = dict(zip(deliveries_pdf.delivery_id, deliveries_pdf.attribute))
     for did, grp in lines_pdf.groupby("delivery_id"):
@@ -69,7 +69,7 @@ def reference_rows(deliveries_pdf, lines_pdf):
             if n == 1 and c.lower() in ("email,value,sourceid".replace(",", sep),
                                         "email,entry,sourceid".replace(",", sep)):
                 continue
-            f = reference_parse(c, sep)
+            f = plain_parse(c, sep)
             if f is None:
                 out.append((did, n, attr.get(did), None, None, None, "unbalanced_quote"))
             elif len(f) != 3:
@@ -87,11 +87,11 @@ def reference_rows(deliveries_pdf, lines_pdf):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_parse_matches_python_reference(spark, request, folder):
+def test_parse_matches_plain_python_parser(spark, request, folder):
     d = request.getfixturevalue(folder)
     dpdf = pd.read_parquet(f"{d}/deliveries.parquet")
     lpdf = pd.read_parquet(f"{d}/delivery_lines.parquet")
-    expected = sorted(reference_rows(dpdf, lpdf), key=lambda r: (r[0], r[1]))
+    expected = sorted(plain_rows(dpdf, lpdf), key=lambda r: (r[0], r[1]))
     got = deliveries.validate_delivery_lines(spark, d).orderBy("delivery_id", "line_no").collect()
     got = [tuple(r) for r in got]
     assert len(got) == len(expected)

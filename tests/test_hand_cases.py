@@ -1,4 +1,4 @@
-"""Hand-worked cases for the historical recipes: padding, recodes, uneven key
+"""Hand-worked cases for the established recipes: padding, recodes, uneven key
 trimming, string comparison, the NULL key and same-source fan-out."""
 
 import pytest
