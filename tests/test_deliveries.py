@@ -130,6 +130,7 @@ CASES = [
     ("merge_deliveries_into_golden", deliveries.merge_deliveries_into_golden),
     ("golden_record_changes", deliveries.golden_record_changes),
     ("delivery_lateness", deliveries.delivery_lateness),
+    ("sentinel_drift", deliveries.sentinel_drift),
 ]
 
 
