@@ -23,7 +23,7 @@ from attrforge.functions.text import (normalized_key, pad_or_cut, recode_whole,
                                       trim_spaces, upper_initial)
 from attrforge.operators.resolve import conditional_max, winner_provenance
 from attrforge.sources.tables import read_raw
-from attrforge.workspace import run_database, run_dir
+from attrforge.workspace import run_database, run_dir, run_together
 
 GOLDEN_COLUMNS = ("net_income", "ethnicity", "age", "gender")
 RAW_TABLE = {"net_income": "field_netincome", "ethnicity": "field_ethnicity",
@@ -215,8 +215,10 @@ def golden_record_job(spark: SparkSession, data_dir: str) -> DataFrame:
     record, which holds exactly one row per spine key.
     """
     root = run_dir(spark, "golden_record")
-    stored = {c: _store(df, f"{root}/cleaned_{c}")
-              for c, df in cleaned_pairs(_raw_coded(spark, data_dir)).items()}
+    cleaned = cleaned_pairs(_raw_coded(spark, data_dir))
+    written = run_together(
+        [lambda c=c, df=df: (c, _store(df, f"{root}/cleaned_{c}")) for c, df in cleaned.items()])
+    stored = dict(written)
     golden = _store(golden_from_long(cleaned_long(stored)), f"{root}/golden")
     golden.select("email").write.mode("overwrite").parquet(f"{root}/spine")
     return golden

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,14 @@ def run_database(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Path of a stored table named ``table`` inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
+def run_together(actions: Iterable[Callable[[], object]], max_parallel: int = 8) -> list:
+    """Run independent Spark actions as concurrent jobs and return their results.
+
+    Each action submits its own job from its own thread, so the scheduler can
+    fill idle executors with one job while another waits on a straggler.
+    """
+    actions = list(actions)
+    with ThreadPoolExecutor(max(1, min(max_parallel, len(actions)))) as pool:
+        return list(pool.map(lambda act: act(), actions))
