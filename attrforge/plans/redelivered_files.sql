@@ -11,6 +11,7 @@ WITH r AS (
          (SELECT list(line_no || ':' || line ORDER BY line_no) FROM delivery_lines x WHERE x.delivery_id = c.first_delivery_id) AS eq
   FROM copies c
 )
-SELECT r.file_name, r.deliveries, r.first_delivery_id, r.first_received_at, r.last_received_at,
+SELECT r.file_name, r.deliveries, r.first_delivery_id,
+       CAST(r.first_received_at AS TIMESTAMP) AS first_received_at, CAST(r.last_received_at AS TIMESTAMP) AS last_received_at,
        (SELECT bool_and(eq) FROM same s WHERE s.file_name = r.file_name) AS identical
 FROM r
