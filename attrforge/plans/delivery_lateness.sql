@@ -7,5 +7,5 @@ WITH firsts AS (
 )
 SELECT sourceid, count(*) AS files, count(*) FILTER (WHERE delay > 24.0) AS late_files,
        count(*) FILTER (WHERE delay IS NULL) AS unknown_created,
-       avg(delay) AS mean_delay_hours, max(delay) AS max_delay_hours
+       round(avg(delay), 6) AS mean_delay_hours, max(delay) AS max_delay_hours
 FROM d GROUP BY sourceid
