@@ -30,7 +30,7 @@ from attrforge.sources.tables import (NARROW_ATTRIBUTES, RAW_SCHEMA, STACKED_TAB
                                       describe_tables, discover_family, export_manifest,
                                       family_from_folder, read_manifest, read_raw,
                                       read_table, register_parquet_tables)
-from attrforge.workspace import run_database, run_dir
+from attrforge.workspace import run_database, run_dir, run_together
 
 FAMILY_TABLES = tuple(f"field_{a}" for a in NARROW_ATTRIBUTES) + (STACKED_TABLE,)
 DELIVERY_TABLES = ("deliveries", "delivery_lines")
@@ -104,10 +104,16 @@ def unique_column_names(spark: SparkSession, attributes: DataFrame) -> dict[str,
     return out
 
 
-def publish_wide(spark: SparkSession, golden_map: DataFrame, path: str) -> DataFrame:
-    """Store the map-form golden table as one column per attribute."""
-    attrs = golden_map.select(F.explode(F.map_keys("attributes")).alias("attribute"))
-    columns = unique_column_names(spark, attrs)
+def publish_wide(spark: SparkSession, golden_map: DataFrame, path: str,
+                 columns: dict[str, str] | None = None) -> DataFrame:
+    """Store the map-form golden table as one column per attribute.
+
+    ``columns`` maps attributes to column names; by default it is derived
+    from the map keys present in the table.
+    """
+    if columns is None:
+        attrs = golden_map.select(F.explode(F.map_keys("attributes")).alias("attribute"))
+        columns = unique_column_names(spark, attrs)
     # A wide row costs far more to build than its map form weighs, so a map
     # table small enough to sit in a few partitions is spread over all cores.
     cores = spark.sparkContext.defaultParallelism
@@ -121,10 +127,16 @@ def publish_wide(spark: SparkSession, golden_map: DataFrame, path: str) -> DataF
 def consolidate_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden record over the whole family; publishes the wide form, returns the map form."""
     root = run_dir(spark, "consolidate_family")
-    golden = consolidate_family_frame(family(spark, data_dir))
-    golden.write.mode("overwrite").parquet(f"{root}/golden_map")
+    rows = family_long(family(spark, data_dir))
+    golden = consolidate(rows)
+    # The attributes present on a non-NULL key are exactly the map keys; the
+    # column names are derived from them while the map form is written.
+    present = rows.where(F.col("email").isNotNull()).select("attribute")
+    _, columns = run_together([
+        lambda: golden.write.mode("overwrite").parquet(f"{root}/golden_map"),
+        lambda: unique_column_names(spark, present)])
     stored = spark.read.parquet(f"{root}/golden_map")
-    publish_wide(spark, stored, f"{root}/golden_wide")
+    publish_wide(spark, stored, f"{root}/golden_wide", columns)
     return stored
 
 

@@ -47,3 +47,22 @@ def test_matches_sql(spark, request, folder, name, job):
     d = request.getfixturevalue(folder)
     n = assert_same(job(spark, d), d, load_sql("attrforge.plans", name))
     assert n > 0
+
+
+def test_wide_publication_keeps_colliding_names_apart(spark):
+    # Made-up attribute names: two long names that agree on their first 131 characters.
+    long_a = "x" * 131 + "_alpha"
+    long_b = "x" * 131 + "_beta"
+    rows = [("a@x.test", {"Age Band": "1", long_a: "2"}), ("b@x.test", {long_b: "3"}),
+            (None, {})]
+    golden_map = spark.createDataFrame(rows, "email string, attributes map<string,string>")
+    from attrforge.workspace import run_dir
+    wide = family.publish_wide(spark, golden_map, run_dir(spark, "wide_test"))
+    cols = wide.columns[1:]
+    assert len(cols) == 3 and len(set(cols)) == 3
+    assert all(len(c) <= 128 and c == c.lower() for c in cols)
+    assert "age_band" in cols
+    got = {r.email: {c: r[c] for c in cols if r[c] is not None} for r in wide.collect()}
+    assert got["a@x.test"]["age_band"] == "1"
+    assert sorted(got["a@x.test"].values()) == ["1", "2"] and list(got["b@x.test"].values()) == ["3"]
+    assert got[None] == {}
