@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from attrforge.functions.text import (normalized_key, pad_or_cut, recode_whole,
                                       trim_spaces, upper_initial)
 from attrforge.operators.resolve import conditional_max, winner_provenance
+from attrforge.sources.files import write_parquet
 from attrforge.sources.tables import read_raw
 from attrforge.workspace import run_database, run_dir, run_together
 
@@ -36,8 +37,7 @@ def _raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return write_parquet(df, path)
 
 
 # ------------------------------------------------------------------ staging

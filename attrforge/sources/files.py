@@ -56,6 +56,20 @@ def write_format(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") ->
     df.write.mode(mode).format(fmt).options(**_options(fmt, reading=False)).save(path)
 
 
+def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+                  files: int | None = None) -> DataFrame:
+    """Write unpartitioned Parquet with an explicit mode and read it back.
+
+    By default every task writes its own file, in parallel. ``files`` asks for
+    that many output files instead (``files=1`` gives a single file, at the
+    price of funnelling all rows through one task).
+    """
+    if files:
+        df = df.repartition(files)
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_format(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     """Read files in ``fmt`` with a declared schema; nothing is inferred."""
     return restore_empty(
