@@ -22,8 +22,9 @@ from attrforge.operators import audit as audit_ops
 from attrforge.operators import profile as prof
 from attrforge.operators.resolve import (conflicts, consolidate, resolve_by_priority,
                                          resolve_by_vote, resolve_max, widen_map)
-from attrforge.operators.shape import (MAX_COLUMN_NAME, conform_names, drop_null_columns,
-                                       publishable_columns, widen_small_ints)
+from attrforge.operators.shape import (MAX_COLUMN_NAME, NameCollision, conform_names,
+                                       drop_null_columns, publishable_columns,
+                                       widen_small_ints)
 from attrforge.plans import golden as g
 from attrforge.sources import files
 from attrforge.sources.tables import (NARROW_ATTRIBUTES, RAW_SCHEMA, STACKED_TABLE,
@@ -275,9 +276,11 @@ def conform_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     report = spark.read.parquet(f"{root}/report")
     try:
         publishable_columns(report)
+    except NameCollision:
+        # Publish nothing; the colliding names are reported instead.
+        report.where(F.col("collides")).write.mode("overwrite").parquet(f"{root}/collisions")
+    else:
         report.write.mode("overwrite").parquet(f"{root}/published")
-    except ValueError:
-        pass
     return report
 
 

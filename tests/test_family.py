@@ -66,3 +66,16 @@ def test_wide_publication_keeps_colliding_names_apart(spark):
     assert got["a@x.test"]["age_band"] == "1"
     assert sorted(got["a@x.test"].values()) == ["1", "2"] and list(got["b@x.test"].values()) == ["3"]
     assert got[None] == {}
+
+
+def test_conform_names_flags_collisions(spark):
+    # Made-up names: two differ only in characters that conform to '_'.
+    from attrforge.operators.shape import NameCollision, conform_names, publishable_columns
+    names = spark.createDataFrame([("Age Band",), ("age_band",), ("age-band",), ("ok_1",)],
+                                  "attribute string")
+    report = conform_names(names)
+    got = {r.attribute: (r.column_name, r.collides) for r in report.collect()}
+    assert got["Age Band"] == ("age_band", True)
+    assert got["ok_1"] == ("ok_1", False)
+    with pytest.raises(NameCollision):
+        publishable_columns(report)
