@@ -22,6 +22,7 @@ def shared_dir(spark: SparkSession) -> str:
     try:
         d = spark.sparkContext.getCheckpointDir()
     except Exception:
+        # Sessions without a SparkContext (Spark Connect) fall back to the setting.
         d = None
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
