@@ -141,7 +141,7 @@ def describe_tables(spark: SparkSession, database: str,
     """One row per column of every matching table: name, position, column, type."""
     rows = []
     for name in list_family_tables(spark, database, pattern):
-        for pos, c in enumerate(spark.catalog.listColumns(name, database), start=1):
+        for pos, c in enumerate(spark.catalog.listColumns(f"{database}.{name}"), start=1):
             rows.append((name, pos, c.name, c.dataType.lower()))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string")
@@ -164,7 +164,7 @@ def discover_family(spark: SparkSession, database: str,
     parts: list[DataFrame] = []
     for name in list_family_tables(spark, database, pattern):
         qualified = f"{database}.{name}"
-        cols = {c.name: c for c in spark.catalog.listColumns(name, database)}
+        cols = {c.name: c for c in spark.catalog.listColumns(f"{database}.{name}")}
         if not {key, value, source} <= set(cols):
             continue
         if "attribute" in cols:

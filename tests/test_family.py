@@ -79,3 +79,18 @@ def test_conform_names_flags_collisions(spark):
     assert got["ok_1"] == ("ok_1", False)
     with pytest.raises(NameCollision):
         publishable_columns(report)
+
+
+def test_discovery_skips_tables_without_needed_columns(spark, sf001):
+    from attrforge.sources.tables import discover_family, register_parquet_tables
+    from attrforge.workspace import run_database, run_dir
+    db = run_database(spark, "discover_test")
+    register_parquet_tables(spark, db, {t: f"{sf001}/{t}.parquet" for t in family.FAMILY_TABLES})
+    # Made-up extra tables: one matching the pattern but lacking columns, one not matching.
+    broken = run_dir(spark, "broken")
+    spark.createDataFrame([("x@x.test",)], "email string").write.parquet(broken)
+    register_parquet_tables(spark, db, {"field_broken": broken, "other_age": f"{sf001}/field_age.parquet"})
+    found = discover_family(spark, db)
+    expected = family.family(spark, sf001)
+    assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+    assert "broken" not in {r.attribute for r in found.select("attribute").distinct().collect()}
