@@ -30,6 +30,7 @@ EMAIL_SHAPE_RE = "^[^@]+@[^@]+\\.[^@]+$"
 
 
 def col(c: ColumnLike) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -83,6 +84,7 @@ def is_padded(c: ColumnLike) -> Column:
 
 
 def has_upper(c: ColumnLike) -> Column:
+    """Holds an upper-case letter (any script)."""
     return col(c).rlike("\\p{Lu}")
 
 

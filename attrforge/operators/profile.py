@@ -127,6 +127,7 @@ def quarantine_reason(email="email", entry="entry", sourceid="sourceid"):
 
 
 def with_quarantine_reason(long: DataFrame) -> DataFrame:
+    """Family rows with the name of their first failing check (NULL when accepted)."""
     return long.select("attribute", "email", "entry", "sourceid",
                        quarantine_reason().alias("reason"))
 

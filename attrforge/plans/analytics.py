@@ -21,30 +21,37 @@ def _raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct normalized keys per attribute (HyperLogLog, 1% error)."""
     return sketches.approx_distinct_keys(family(spark, data_dir))
 
 
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent values per attribute (at least 2% of its rows) with estimated counts."""
     return sketches.approx_frequent_values(family(spark, data_dir))
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and median of numeric ages per source."""
     return sketches.approx_age_quantiles(_raw(spark, data_dir, "field_age"))
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated Jaccard similarity of every pair of sources' key sets (theta sketches)."""
     return sketches.approx_source_overlap(family(spark, data_dir))
 
 
 def key_overlap_between_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact shared keys and Jaccard similarity for every pair of sources."""
     return overlap.key_overlap(family(spark, data_dir))
 
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coded attribute and source pair: shared keys and how often their values meet."""
     return overlap.source_agreement(coded_from_folder(spark, data_dir))
 
 
 def truth_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-source trust after ten rounds of weighing claims against confirmed values."""
     return truth.discover_trust(family(spark, data_dir), rounds=10, initial=0.8,
                                 work_path=run_dir(spark, "truth_claims"))
 
@@ -56,6 +63,7 @@ def resolve_by_trust(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_gender_from_firstname(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender predicted from first names for keys without a golden gender."""
     return impute.impute_gender(_raw(spark, data_dir, "field_firstname"),
                                 g.golden_record_normalized(spark, data_dir))
 

@@ -40,6 +40,7 @@ SOURCE_RANKING = (1419, 1417, 1418)
 
 
 def family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All family rows of a data folder as one long frame ``(attribute, email, entry, sourceid)``."""
     return family_from_folder(spark, data_dir)
 
 
@@ -60,6 +61,7 @@ def discover_field_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_field_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the family tables, then list their columns and types as a table."""
     db = _register(spark, data_dir, FAMILY_TABLES)
     return describe_tables(spark, db)
 
@@ -81,6 +83,7 @@ def family_long(long: DataFrame) -> DataFrame:
 
 
 def consolidate_family_frame(long: DataFrame) -> DataFrame:
+    """Family golden record in map form: one ``MAP<attribute, value>`` per normalized key."""
     return consolidate(family_long(long))
 
 
@@ -195,6 +198,7 @@ def add_attribute_loop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_observations_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole family as one Parquet table partitioned by attribute and read it back."""
     return files.store_partitioned(family(spark, data_dir),
                                    run_dir(spark, "observations_by_attribute"), "attribute") \
         .select("attribute", "email", "entry", "sourceid")
@@ -204,18 +208,22 @@ def partition_observations_by_attribute(spark: SparkSession, data_dir: str) -> D
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and attribute: rows, distinct normalized keys, NULL keys and placeholder values."""
     return prof.source_coverage(family(spark, data_dir))
 
 
 def attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per attribute: volume, keys, sources, value variety, missing values, repeats and longest entry."""
     return prof.attribute_profile(family(spark, data_dir))
 
 
 def top_values_per_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent entries of every attribute, ties by value."""
     return prof.top_values(family(spark, data_dir), 10)
 
 
 def sentinel_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placeholder spellings per attribute, exactly as stored, with their row counts."""
     return prof.sentinel_values(family(spark, data_dir))
 
 
@@ -229,10 +237,12 @@ def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def email_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored key spelling with its row count and defect flags."""
     return prof.email_quality(family(spark, data_dir))
 
 
 def email_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized keys that are stored under two or more spellings."""
     return prof.email_variants(family(spark, data_dir))
 
 
@@ -251,18 +261,22 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Family rows with a key and an entry, keyed by trim(lower(email)) with the entry space-trimmed."""
     return prof.normalize(family(spark, data_dir))
 
 
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized keys and attributes whose observations disagree, with the competing values."""
     return conflicts(family(spark, data_dir))
 
 
 def resolve_by_vote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalized key and attribute, the value reported by the most distinct sources."""
     return resolve_by_vote(family(spark, data_dir))
 
 
 def resolve_by_source_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalized key and attribute, the value of the best-ranked source (1419, 1417, 1418, then by id)."""
     return resolve_by_priority(family(spark, data_dir), SOURCE_RANKING)
 
 
@@ -288,26 +302,32 @@ def conform_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-table checks of the coded golden record in one row."""
     return audit_ops.audit(g.golden_record(spark, data_dir), g.GOLDEN_COLUMNS)
 
 
 def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden rows of the placeholder key and its padded spellings, to spot split people."""
     return audit_ops.lookup_keys(g.golden_record(spark, data_dir), PLACEHOLDER_KEYS)
 
 
 def complete_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden rows with all four coded attributes filled."""
     return audit_ops.complete_rows(g.golden_record(spark, data_dir), g.GOLDEN_COLUMNS)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 golden rows with the smallest keys, NULL first: a repeatable quick look."""
     return audit_ops.preview(g.golden_record(spark, data_dir), 1000)
 
 
 def golden_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The golden record unpivoted to one row per key and filled attribute."""
     return audit_ops.unpivot(g.golden_record(spark, data_dir), g.GOLDEN_COLUMNS)
 
 
 def completeness_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden rows by number of filled coded attributes, with their share."""
     return audit_ops.completeness_histogram(g.golden_record(spark, data_dir), g.GOLDEN_COLUMNS)
 
 
@@ -347,6 +367,7 @@ def register_external_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def convert_firstname_format(spark: SparkSession, data_dir: str, fmt: str = "csv") -> DataFrame:
+    """Write the first-name table in ``fmt``, register it with its classification, read it back."""
     db = run_database(spark, f"convert_{fmt}")
     return files.convert_format(spark, read_raw(spark, f"{data_dir.rstrip('/')}/field_firstname.parquet"),
                                 fmt, run_dir(spark, f"firstname_{fmt}"), f"{db}.firstname_{fmt}")

@@ -97,10 +97,12 @@ def clean_age(pairs: DataFrame, distinct: bool = True) -> DataFrame:
 
 
 def clean_income(staged: DataFrame, distinct: bool = True) -> DataFrame:
+    """Rename the staged income entry and keep distinct pairs."""
     return _distinct(staged.select("email", F.col("entry").alias("net_income")), distinct)
 
 
 def clean_ethnicity(staged: DataFrame, distinct: bool = True) -> DataFrame:
+    """Rename the staged ethnicity entry and keep distinct pairs."""
     return _distinct(staged.select("email", F.col("entry").alias("ethnicity")), distinct)
 
 
@@ -165,18 +167,22 @@ def _stage_job(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 
 
 def stage_gender_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the staged gender table if absent and read it."""
     return _stage_job(spark, data_dir, "gender")
 
 
 def stage_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the staged age table if absent and read it."""
     return _stage_job(spark, data_dir, "age")
 
 
 def stage_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the staged income table if absent and read it."""
     return _stage_job(spark, data_dir, "net_income")
 
 
 def stage_ethnicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the staged ethnicity table if absent and read it."""
     return _stage_job(spark, data_dir, "ethnicity")
 
 
@@ -193,16 +199,19 @@ def clean_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage and clean net income, store the distinct pairs."""
     staged = stage_income(_raw(spark, data_dir, "field_netincome"))
     return _store(clean_income(staged), run_dir(spark, "clean_income"))
 
 
 def clean_ethnicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage and clean ethnicity, store the distinct pairs."""
     staged = stage_ethnicity(_raw(spark, data_dir, "field_ethnicity"))
     return _store(clean_ethnicity(staged), run_dir(spark, "clean_ethnicity"))
 
 
 def key_spine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every key that survives cleaning in any coded attribute."""
     spine = key_spine(cleaned_pairs(_raw_coded(spark, data_dir)))
     return _store(spine, run_dir(spark, "key_spine"))
 
@@ -266,6 +275,7 @@ def golden_record_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def golden_record_with_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalized key and coded attribute: winner, competing values, its sources and rows."""
     return winner_provenance(normalized_cleaned_rows(_raw_coded(spark, data_dir)))
 
 
@@ -335,6 +345,7 @@ def same_source_pair_job(spark: SparkSession, data_dir: str, source: int = 1419)
 
 
 def same_source_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct first name, gender initial and age observations that agree on key and source."""
     return same_source_profile(_raw(spark, data_dir, "field_gender"),
                                _raw(spark, data_dir, "field_firstname"),
                                _raw(spark, data_dir, "field_age"))

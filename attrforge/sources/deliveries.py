@@ -56,6 +56,7 @@ def _by_sep(sep: Column, build) -> Column:
 
 
 def is_header(clean: Column, sep: Column) -> Column:
+    """Line 1 reads email,value,sourceid or email,entry,sourceid (any case) with the separator."""
     folded = F.lower(clean)
     return (folded == _by_sep(sep, lambda s: HEADERS[0].replace(",", s))) | \
         (folded == _by_sep(sep, lambda s: HEADERS[1].replace(",", s)))

@@ -57,6 +57,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` as stored."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
