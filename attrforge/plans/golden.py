@@ -303,6 +303,32 @@ def _counted(df: DataFrame, value) -> DataFrame:
             .groupBy("email", "sourceid", value.alias("v")).agg(F.count("*").alias("n")))
 
 
+EXPANSION_BLOCK = 1_000_000
+
+
+def expand_counts(pairs: DataFrame, count: str, block: int = EXPANSION_BLOCK) -> DataFrame:
+    """Repeat each row ``count`` times, spreading large counts over many tasks.
+
+    A row's copies are cut into pieces of at most ``block`` rows; the pieces
+    (a few columns each) are shuffled across tasks before they are expanded,
+    so a hot key's millions of copies are not generated by one task.
+    """
+    cols = [c for c in pairs.columns if c != count]
+    total = F.col(count).cast("bigint")
+    last_piece = F.floor((total - 1) / F.lit(block)).cast("bigint")
+    pieces = F.sequence(F.lit(0).cast("bigint"), last_piece)
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = (pairs.where(total > 0)
+           .select(*cols, total.alias("_total"), F.explode(pieces).alias("_piece"))
+           .select(*cols, F.least(F.lit(block).cast("bigint"),
+                                  F.col("_total") - F.col("_piece") * block).alias("_size"),
+                   "_piece"))
+    spread = cut.repartition(tasks, *cols, "_piece")
+    return (spread.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_size").cast("int")))
+                          .alias("_r"))
+            .drop("_r"))
+
+
 def same_source_pair(gender: DataFrame, firstname: DataFrame, source: int) -> DataFrame:
     """Every matching (gender row, first-name row) pair of one source, repeats kept.
 
@@ -314,12 +340,8 @@ def same_source_pair(gender: DataFrame, firstname: DataFrame, source: int) -> Da
     b = _counted(firstname.where(F.col("sourceid") == source), F.col("entry"))
     pairs = a.alias("a").join(b.alias("b"), ["email", "sourceid"]).select(
         "email", F.col("b.v").alias("first_name"), F.col("a.v").alias("gender"),
-        F.col("a.n").alias("_na"), F.col("b.n").alias("_nb"))
-    # Expand one side's count, then the other's, so no array exceeds one count.
-    return (pairs
-            .withColumn("_r", F.explode(F.array_repeat(F.lit(0), F.col("_na").cast("int"))))
-            .withColumn("_r", F.explode(F.array_repeat(F.lit(0), F.col("_nb").cast("int"))))
-            .select("email", "first_name", "gender"))
+        (F.col("a.n") * F.col("b.n")).alias("_n"))
+    return expand_counts(pairs, "_n")
 
 
 def same_source_profile(gender: DataFrame, firstname: DataFrame, age: DataFrame) -> DataFrame:

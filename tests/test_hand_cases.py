@@ -90,3 +90,12 @@ def test_clean_age_from_copy(raw):
         ("ann@example.com", "009"), ("ann@example.com", "034"), ("bob@example.com", "198"),
         ("cy@example.com", "042"), ("dee@example.com", "007"), ("eve@example.com", "nul"),
         ("eve@example.com", "051"), ("email", "val"), ("fay@example.com", None), (None, "020")])
+
+
+def test_expand_counts_splits_large_counts(spark):
+    from pyspark.sql import functions as F
+    rows = spark.createDataFrame([("a", 7), ("b", 0), ("c", 1)], "k string, n long")
+    out = g.expand_counts(rows, "n", block=3)
+    got = sorted((r.k, r.c) for r in out.groupBy("k").agg(F.count("*").alias("c")).collect())
+    assert got == [("a", 7), ("c", 1)]
+    assert out.columns == ["k"]
