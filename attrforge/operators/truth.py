@@ -3,7 +3,8 @@
 Claims are distinct ``(key, attribute, source, value)``. Each round scores a
 value by the summed trust of the sources claiming it, picks the best value per
 (key, attribute), and sets each source's trust to the share of its claims that
-won. The claims are stored once and reused by every round; the trust table
+won. The claims are stored once, and the rounds re-score only keys and
+attributes with competing values (an unopposed value always wins); the trust table
 handed to each round holds one number per source (the set of sources is
 fixed and small), so it travels to the tasks as a literal map while the claims
 never leave the cluster.
@@ -61,14 +62,42 @@ def winning_claims_per_source(by_value: DataFrame, trust: dict[int, float]) -> D
             .groupBy("sourceid").agg(F.count("*").alias("wins")))
 
 
-def _run_rounds(by_value: DataFrame, rounds: int, initial: float) -> tuple[DataFrame, dict]:
-    per_source = (by_value.select(F.explode("sources").alias("sourceid"))
+def _stored_claims(long: DataFrame, work_path: str | None) -> DataFrame:
+    """Claims grouped by value, tagged ``contested`` when their (key, attribute)
+    has more than one candidate value, stored once (partitioned by the tag)."""
+    by_value = claims_by_value(claims(long))
+    groups = by_value.groupBy("key", "attribute").agg(F.count("*").alias("_candidates"))
+    tagged = by_value.join(groups, ["key", "attribute"]).select(
+        "key", "attribute", "value", "sources", (F.col("_candidates") > 1).alias("contested"))
+    if not work_path:
+        return tagged
+    tagged.write.mode("overwrite").partitionBy("contested").parquet(work_path)
+    stored = long.sparkSession.read.parquet(work_path)
+    return stored.withColumn("contested", F.col("contested").cast("boolean"))
+
+
+def _run_rounds(stored: DataFrame, rounds: int, initial: float) -> tuple[DataFrame, dict]:
+    """Iterate the trust estimate.
+
+    A value without competitors wins in every round whatever the trust, so
+    those wins are counted once; the rounds re-score only contested keys and
+    attributes, which stay cached across rounds.
+    """
+    per_source = (stored.select(F.explode("sources").alias("sourceid"))
                   .groupBy("sourceid").agg(F.count("*").alias("claims")))
-    totals = {r.sourceid: r.claims for r in per_source.collect()}
-    trust = {s: initial for s in totals}
-    for _ in range(rounds):
-        wins = {r.sourceid: r.wins for r in winning_claims_per_source(by_value, trust).collect()}
-        trust = {s: wins.get(s, 0) / n for s, n in totals.items()}
+    settled = (stored.where(~F.col("contested")).select(F.explode("sources").alias("sourceid"))
+               .groupBy("sourceid").agg(F.count("*").alias("wins")))
+    contested = stored.where(F.col("contested")).persist()
+    try:
+        totals = {r.sourceid: r.claims for r in per_source.collect()}
+        fixed = {r.sourceid: r.wins for r in settled.collect()}
+        trust = {s: initial for s in totals}
+        for _ in range(rounds):
+            wins = {r.sourceid: r.wins
+                    for r in winning_claims_per_source(contested, trust).collect()}
+            trust = {s: (fixed.get(s, 0) + wins.get(s, 0)) / n for s, n in totals.items()}
+    finally:
+        contested.unpersist()
     return per_source, trust
 
 
@@ -79,11 +108,7 @@ def resolve_by_trust(long: DataFrame, rounds: int = 10, initial: float = 0.8,
     Trust is estimated as in :func:`discover_trust`; the final scoring uses
     the last round's trust, ties going to the greatest value.
     """
-    spark = long.sparkSession
-    by_value = claims_by_value(claims(long))
-    if work_path:
-        by_value.write.mode("overwrite").parquet(work_path)
-        by_value = spark.read.parquet(work_path)
+    by_value = _stored_claims(long, work_path)
     _, trust = _run_rounds(by_value, rounds, initial)
     lookup = _trust_lookup(trust)
     score = F.round(F.aggregate("sources", F.lit(0.0).cast("double"),
@@ -103,12 +128,7 @@ def discover_trust(long: DataFrame, rounds: int = 10, initial: float = 0.8,
     The claims, grouped by value, are written once to ``work_path`` (when
     given) so that every round scans stored data instead of recomputing them.
     """
-    spark = long.sparkSession
-    by_value = claims_by_value(claims(long))
-    if work_path:
-        by_value.write.mode("overwrite").parquet(work_path)
-        by_value = spark.read.parquet(work_path)
-    per_source, trust = _run_rounds(by_value, rounds, initial)
+    per_source, trust = _run_rounds(_stored_claims(long, work_path), rounds, initial)
     final = _trust_lookup(trust) if trust else F.create_map().cast("map<bigint,double>")
     return per_source.select("sourceid", F.col("claims").cast("bigint"),
                              F.element_at(final, F.col("sourceid")).cast("double").alias("trust"))
