@@ -54,3 +54,26 @@ def test_quarantine_checks_in_order(spark):
            .collect()]
     assert got == ["null_key", "header", "bad_key", "bad_key", "null_value", "null_source",
                    None, "bad_key", "bad_key", "bad_key", "bad_key"]
+
+
+def test_every_format_round_trips_hostile_values(spark):
+    import pytest as _pytest
+    from attrforge.sources import files
+    from attrforge.sources.tables import RAW_SCHEMA
+    from attrforge.workspace import run_database, run_dir
+    # Made-up values that formats tend to damage.
+    values = [None, "", "NULL", " padded ", "\ttab\t", 'quo"te', "com,ma", "semi;colon",
+              "line\nbreak", "cr\r\nlf", "\\N", "é ü ß", "﻿bom", "x" * 5000, '""']
+    rows = [(f"k{i}@x.test", v, i if i % 4 else None) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, RAW_SCHEMA)
+    expected = sorted(rows, key=lambda r: r[0])
+    db = run_database(spark, "formats")
+    for fmt in ("csv", "json", "parquet", "orc"):
+        back = files.convert_format(spark, df, fmt, run_dir(spark, f"fmt_{fmt}"), f"{db}.t_{fmt}")
+        assert back.schema == df.schema, fmt
+        got = sorted((tuple(r) for r in back.collect()), key=lambda r: r[0])
+        assert got == expected, fmt
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {db}.t_{fmt}").collect()}
+        assert props.get("classification") == fmt
+    with _pytest.raises(ValueError):
+        files.write_format(df, run_dir(spark, "fmt_bad"), "xml")
