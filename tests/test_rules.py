@@ -77,3 +77,36 @@ def test_every_format_round_trips_hostile_values(spark):
         assert props.get("classification") == fmt
     with _pytest.raises(ValueError):
         files.write_format(df, run_dir(spark, "fmt_bad"), "xml")
+
+
+def test_key_quality_flags_and_variants(spark):
+    # Made-up key spellings of two people plus malformed ones.
+    rows = [("a", "ann@x.test", "v", 1), ("a", "Ann@x.test", "v", 1), ("a", "\tann@x.test", "v", 1),
+            ("a", "ann@x.test ", "v", 2), ("a", "bob@x.test", "v", 1), ("a", None, "v", 1),
+            ("a", "bad key@x.test", "v", 1)]
+    df = spark.createDataFrame(rows, LONG)
+    q = {r.email: (r.rows, r.padded, r.has_upper, r.well_formed)
+         for r in profile.email_quality(df).collect()}
+    assert q["ann@x.test"] == (1, False, False, True)
+    assert q["Ann@x.test"] == (1, False, True, True)
+    assert q["\tann@x.test"] == (1, True, False, False)
+    assert q["ann@x.test "] == (1, True, False, True)
+    assert q[None] == (1, None, None, None)
+    assert q["bad key@x.test"][3] is False
+    v = [(r.email, r.spellings, r.rows, list(r.variants)) for r in profile.email_variants(df).collect()]
+    assert v == [("ann@x.test", 4, 4, ["\tann@x.test", "Ann@x.test", "ann@x.test", "ann@x.test "])]
+
+
+def test_typed_golden_compares_numbers(spark):
+    from attrforge.plans import golden
+    from attrforge.sources.tables import RAW_SCHEMA
+    from attrforge.workspace import run_dir
+    # Made-up ages and incomes: leading zeros, padding, too many digits, decimals.
+    d = run_dir(spark, "typed_test")
+    spark.createDataFrame([("a@x.test", "034", 1), ("a@x.test", " 9 ", 1), ("b@x.test", "1234567890", 1),
+                           ("b@x.test", "34.0", 1), (" A@x.test", "7", 1)], RAW_SCHEMA) \
+        .write.parquet(f"{d}/field_age.parquet")
+    spark.createDataFrame([("a@x.test", "90000", 1), ("a@x.test", "100000", 1),
+                           ("c@x.test", "$5", 1)], RAW_SCHEMA).write.parquet(f"{d}/field_netincome.parquet")
+    got = {r.email: (r.age, r.net_income) for r in golden.typed_golden_record(spark, d).collect()}
+    assert got == {"a@x.test": (34, 100000)}
