@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrforge.functions.text import normalized_key
 from attrforge.operators import impute, overlap, sketches, truth
 from attrforge.plans import golden as g
 from attrforge.plans.family import family
@@ -68,6 +69,28 @@ def impute_gender_from_firstname(spark: SparkSession, data_dir: str) -> DataFram
                                 g.golden_record_normalized(spark, data_dir))
 
 
+def source_conflict_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: distinct claims, claims differing from the family golden value, share.
+
+    A claim is a distinct (normalized key, attribute, entry) a source reports;
+    the golden value is the greatest entry for that key and attribute over all
+    sources. The golden values are joined back on (key, attribute); a hot key
+    is split by adaptive skew-join handling.
+    """
+    rows = (family(spark, data_dir)
+            .select(normalized_key("email").alias("key"), "attribute", "entry", "sourceid")
+            .where(F.col("key").isNotNull() & F.col("entry").isNotNull()))
+    golden_values = rows.groupBy("key", "attribute").agg(F.max("entry").alias("golden"))
+    claims = rows.where(F.col("sourceid").isNotNull()).distinct()
+    judged = claims.join(golden_values, ["key", "attribute"])
+    return (judged.groupBy("sourceid")
+            .agg(F.count("*").alias("claims"),
+                 F.count_if(F.col("entry") != F.col("golden")).alias("disagreeing"))
+            .select("sourceid", F.col("claims").cast("bigint"),
+                    F.col("disagreeing").cast("bigint"),
+                    (F.col("disagreeing") / F.col("claims")).alias("disagreement")))
+
+
 def source_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (source, raw key): that source's greatest first name, gender and age.
 

@@ -38,6 +38,7 @@ CASES = [
     ("completeness_histogram", family.completeness_histogram),
     ("publish_versioned_table", family.publish_versioned_table),
     ("impute_gender_from_firstname", analytics.impute_gender_from_firstname),
+    ("source_conflict_rate", analytics.source_conflict_rate),
 ]
 
 

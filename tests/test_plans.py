@@ -23,6 +23,7 @@ LAZY_JOBS = [
     analytics.approx_age_quantiles, analytics.approx_source_overlap,
     analytics.key_overlap_between_sources, analytics.source_agreement,
     analytics.impute_gender_from_firstname, analytics.source_profiles,
+    analytics.source_conflict_rate,
     deliveries.redelivered_files, deliveries.resolve_latest_delivery,
 ]
 
