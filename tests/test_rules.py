@@ -110,3 +110,22 @@ def test_typed_golden_compares_numbers(spark):
                            ("c@x.test", "$5", 1)], RAW_SCHEMA).write.parquet(f"{d}/field_netincome.parquet")
     got = {r.email: (r.age, r.net_income) for r in golden.typed_golden_record(spark, d).collect()}
     assert got == {"a@x.test": (34, 100000)}
+
+
+def test_partitioned_store_splits_a_hot_value(spark):
+    import glob
+    from pyspark.sql import functions as F
+    from attrforge.sources import files
+    from attrforge.workspace import run_dir
+    # Made-up rows: one attribute holds most of them.
+    rows = spark.range(5000).select(
+        F.when(F.col("id") < 4500, F.lit("hot")).otherwise(F.lit("cold")).alias("attribute"),
+        F.concat(F.lit("k"), F.col("id").cast("string")).alias("email"),
+        F.col("id").cast("string").alias("entry"), F.lit(1).cast("bigint").alias("sourceid"))
+    path = run_dir(spark, "partition_test")
+    back = files.store_partitioned(rows, path, "attribute", rows_per_task=1000)
+    assert back.count() == 5000 and back.exceptAll(rows).count() == 0
+    local = path.replace("file:", "")
+    hot_files = glob.glob(f"{local}/attribute=hot/*.parquet")
+    cold_files = glob.glob(f"{local}/attribute=cold/*.parquet")
+    assert len(hot_files) >= 3 and len(cold_files) == 1
