@@ -157,15 +157,21 @@ def _raw_coded(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {c: _raw(spark, data_dir, t) for c, t in RAW_TABLE.items()}
 
 
-def _stage_job(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    """Create the staged table only if absent (CTAS IF NOT EXISTS) and read it."""
-    db = run_database(spark, "staging")
-    name = f"{db}.new_{column}"
-    staged = STAGERS[column](_raw(spark, data_dir, RAW_TABLE[column]))
-    staged.write.mode("ignore").format("parquet").saveAsTable(name)
+def stage_table(spark: SparkSession, raw: DataFrame, column: str, database: str) -> DataFrame:
+    """Create ``database.new_<column>`` from ``raw`` only if absent, and read it.
+
+    An existing staged table is left unchanged, like CREATE TABLE IF NOT EXISTS.
+    """
+    name = f"{database}.new_{column}"
+    STAGERS[column](raw).write.mode("ignore").format("parquet").saveAsTable(name)
     return spark.table(name)
 
 
+def _stage_job(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return stage_table(spark, _raw(spark, data_dir, RAW_TABLE[column]), column,
+                       run_database(spark, "staging"))
+
+
 def stage_gender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the staged gender table if absent and read it."""
     return _stage_job(spark, data_dir, "gender")

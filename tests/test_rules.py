@@ -129,3 +129,17 @@ def test_partitioned_store_splits_a_hot_value(spark):
     hot_files = glob.glob(f"{local}/attribute=hot/*.parquet")
     cold_files = glob.glob(f"{local}/attribute=cold/*.parquet")
     assert len(hot_files) >= 3 and len(cold_files) == 1
+
+
+def test_staging_leaves_an_existing_table_unchanged(spark):
+    from attrforge.plans import golden
+    from attrforge.sources.tables import RAW_SCHEMA
+    from attrforge.workspace import run_database
+    # Made-up gender rows; the second delivery must not replace the staged table.
+    db = run_database(spark, "stage_test")
+    first = spark.createDataFrame([("A@x.test ", "F", 1), ("b@x.test", "Male", 1)], RAW_SCHEMA)
+    second = spark.createDataFrame([("c@x.test", "m", 1)], RAW_SCHEMA)
+    assert [tuple(r) for r in golden.stage_table(spark, first, "gender", db).collect()] == [
+        ("a@x.test", "f")]
+    assert [tuple(r) for r in golden.stage_table(spark, second, "gender", db).collect()] == [
+        ("a@x.test", "f")]
