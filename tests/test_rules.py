@@ -143,3 +143,27 @@ def test_staging_leaves_an_existing_table_unchanged(spark):
         ("a@x.test", "f")]
     assert [tuple(r) for r in golden.stage_table(spark, second, "gender", db).collect()] == [
         ("a@x.test", "f")]
+
+
+def test_external_table_survives_drop_and_recreate(spark):
+    import os
+    from attrforge.sources import files
+    from attrforge.sources.tables import RAW_SCHEMA
+    from attrforge.workspace import run_database, run_dir
+    # Made-up observations stored in a folder the table does not own.
+    folder = run_dir(spark, "external_test")
+    rows = [("a@x.test", "f", 1), ("a@x.test", "f", 1), (None, "", None)]
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(folder)
+    db = run_database(spark, "external_test")
+    comments = {"email": "key", "entry": "value", "sourceid": "source"}
+    files.register_table(spark, f"{db}.raw", folder, "parquet", RAW_SCHEMA, comments)
+    files.register_table(spark, f"{db}.raw", folder, "parquet", RAW_SCHEMA, comments)
+    assert sorted(map(tuple, spark.table(f"{db}.raw").collect()), key=str) == sorted(rows, key=str)
+    described = {r.col_name: r.comment for r in spark.sql(f"DESCRIBE TABLE {db}.raw").collect()}
+    assert described["email"] == "key"
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {db}.raw").collect()}
+    assert props["classification"] == "parquet"
+    spark.sql(f"DROP TABLE {db}.raw")
+    assert os.listdir(folder.replace("file:", ""))
+    files.register_table(spark, f"{db}.raw", folder, "parquet", RAW_SCHEMA, comments)
+    assert sorted(map(tuple, spark.table(f"{db}.raw").collect()), key=str) == sorted(rows, key=str)
