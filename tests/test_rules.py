@@ -167,3 +167,20 @@ def test_external_table_survives_drop_and_recreate(spark):
     assert os.listdir(folder.replace("file:", ""))
     files.register_table(spark, f"{db}.raw", folder, "parquet", RAW_SCHEMA, comments)
     assert sorted(map(tuple, spark.table(f"{db}.raw").collect()), key=str) == sorted(rows, key=str)
+
+
+def test_versioned_publication_keeps_old_versions_unless_asked(spark):
+    from attrforge.sources import files
+    from attrforge.workspace import run_database
+    # Made-up golden rows.
+    db = run_database(spark, "publish_test")
+    df = spark.createDataFrame([("a@x.test", "1"), (None, None)], "email string, age string")
+    first = files.publish_version(spark, df, db, "golden")
+    second = files.publish_version(spark, df, db, "golden")
+    assert (first, second) == (f"{db}.golden__v1", f"{db}.golden__v2")
+    assert sorted(map(tuple, spark.table(f"{db}.golden").collect()), key=str) == \
+        sorted(map(tuple, df.collect()), key=str)
+    assert spark.table(first).count() == 2
+    third = files.publish_version(spark, df, db, "golden", drop_previous=True)
+    names = {t.name for t in spark.catalog.listTables(db)}
+    assert third.endswith("__v3") and "golden__v2" not in names and "golden__v1" in names
