@@ -184,3 +184,27 @@ def test_versioned_publication_keeps_old_versions_unless_asked(spark):
     third = files.publish_version(spark, df, db, "golden", drop_previous=True)
     names = {t.name for t in spark.catalog.listTables(db)}
     assert third.endswith("__v3") and "golden__v2" not in names and "golden__v1" in names
+
+
+def test_golden_upsert_is_idempotent_and_keeps_one_null_key(spark):
+    from attrforge.plans import deliveries, family
+    from attrforge.workspace import run_database
+    # Made-up stored rows and deliveries, both with NULL keys.
+    base = spark.createDataFrame([("age", "a@x.test", "30", 1), ("age", None, "9", 1),
+                                  ("gender", "b@x.test", "f", 2)], LONG)
+    incoming = spark.createDataFrame([("age", " A@x.test", "40", 3), ("age", "a@x.test", "20", 3),
+                                      ("city", "c@x.test", "Oslo", 3), ("age", None, "1", 3)],
+                                     "attribute string, email string, entry string, sourceid long")
+    db = run_database(spark, "upsert_test")
+    deliveries.publish_golden(spark, db, "golden", family.consolidate_family_frame(base))
+
+    def state():
+        return sorted(((r.email, tuple(sorted(r.attributes.items())))
+                       for r in spark.table(f"{db}.golden").collect()), key=str)
+    rows = incoming.select("attribute", "email", "entry")
+    deliveries.upsert_golden(spark, db, "golden", rows)
+    once = state()
+    assert once == sorted([("a@x.test", (("age", "40"),)), ("b@x.test", (("gender", "f"),)),
+                           ("c@x.test", (("city", "Oslo"),)), (None, ())], key=str)
+    deliveries.upsert_golden(spark, db, "golden", rows)
+    assert state() == once
