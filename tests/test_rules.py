@@ -208,3 +208,25 @@ def test_golden_upsert_is_idempotent_and_keeps_one_null_key(spark):
                            ("c@x.test", (("city", "Oslo"),)), (None, ())], key=str)
     deliveries.upsert_golden(spark, db, "golden", rows)
     assert state() == once
+
+
+def test_normalize_is_idempotent(spark, sf001):
+    from attrforge.plans import family
+    once = profile.normalize(family.family(spark, sf001))
+    twice = profile.normalize(once)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_partitioned_store_replaces_and_prunes(spark, sf001):
+    from pyspark.sql import functions as F
+    from attrforge.plans import family
+    from attrforge.sources import files
+    from attrforge.workspace import run_dir
+    rows = family.family(spark, sf001)
+    path = run_dir(spark, "replace_test")
+    files.store_partitioned(rows, path, "attribute")
+    back = files.store_partitioned(rows, path, "attribute")
+    assert back.count() == rows.count()
+    one = spark.read.parquet(path).where(F.col("attribute") == "age")
+    assert one.count() == rows.where(F.col("attribute") == "age").count()
+    assert "PartitionFilters: [isnotnull(attribute" in one._jdf.queryExecution().executedPlan().toString()
