@@ -230,3 +230,11 @@ def test_partitioned_store_replaces_and_prunes(spark, sf001):
     one = spark.read.parquet(path).where(F.col("attribute") == "age")
     assert one.count() == rows.where(F.col("attribute") == "age").count()
     assert "PartitionFilters: [isnotnull(attribute" in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_manifest_round_trip_keeps_types(spark, sf001):
+    from attrforge.plans import family
+    described = family.describe_field_tables(spark, sf001)
+    back = family.metadata_json_roundtrip(spark, sf001)
+    assert back.schema == described.schema
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, described.collect()))
