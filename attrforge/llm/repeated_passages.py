@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from attrforge.llm.batches import group_starts, whole_groups
 from attrforge.llm.storage import stored
 from attrforge.llm.suffix_sort import common_length, sort_suffixes
-from attrforge.llm.textbytes import PrefixHashes, mix, packs, ranges, text_bytes
+from attrforge.llm.textbytes import MIXER, PrefixHashes, mix, packs, ranges, text_bytes
 
 ANCHOR = 64
 
@@ -45,15 +45,13 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, n
     if windows < 1:
         return {k: np.zeros(0, np.int64) for k in ("first", "last", "at", "anchor", "stretch")}
     hashes = PrefixHashes(data)
-    anchors = mix(hashes.sliding(ANCHOR))
-    ranked = (anchors & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(anchors), dtype=np.uint64)
-    span = length - ANCHOR + 1
-    blocks = np.full(-(-len(ranked) // span) * span, np.iinfo(np.uint64).max, np.uint64)
-    blocks[:len(ranked)] = ranked
-    blocks = blocks.reshape(-1, span)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    at = np.minimum(behind[:windows], ahead[span - 1:span - 1 + windows])
+    anchors = hashes.sliding(ANCHOR)
+    at = (anchors * MIXER & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(anchors), dtype=np.uint64)
+    span, step = length - ANCHOR + 1, 1
+    while 2 * step <= span:
+        at = np.minimum(at[:-step], at[step:])
+        step *= 2
+    at = np.minimum(at[:windows], at[span - step:span - step + windows])
     at = (at & np.uint64(0xFFFFFFFF)).astype(np.int64)
     inside = np.zeros(len(data) + 1, np.int8)
     long = np.flatnonzero(np.diff(offsets) >= length)
@@ -66,7 +64,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, n
     first, last = first[inside[first]], last[inside[first]]
     at = at[first]
     whole = hashes.of(first, last + length) ^ mix((at - first).astype(np.uint64))
-    return {"first": first, "last": last, "at": at, "anchor": anchors[at].view(np.int64),
+    return {"first": first, "last": last, "at": at, "anchor": mix(anchors[at]).view(np.int64),
             "stretch": whole.view(np.int64)}
 
 

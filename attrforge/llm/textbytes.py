@@ -15,9 +15,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-PACK_BYTES = 1 << 20
+PACK_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
-_MIX = np.uint64(0xD6E8FEB86659FD93)
+MIXER = np.uint64(0xD6E8FEB86659FD93)
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -25,7 +25,7 @@ _inverses = np.ones(1, np.uint64)
 def _grow_powers(n: int) -> None:
     global _powers, _inverses
     if len(_powers) < n:
-        size = max(n, 2 * PACK_BYTES)
+        size = max(n, 4 * PACK_BYTES)
         for name, factor in (("_powers", BASE), ("_inverses", pow(BASE, -1, 1 << 64))):
             steps = np.full(size, factor, np.uint64)
             steps[0] = 1
@@ -34,8 +34,8 @@ def _grow_powers(n: int) -> None:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit word."""
-    values = (values ^ (values >> np.uint64(32))) * _MIX
-    values = (values ^ (values >> np.uint64(32))) * _MIX
+    values = (values ^ (values >> np.uint64(32))) * MIXER
+    values = (values ^ (values >> np.uint64(32))) * MIXER
     return values ^ (values >> np.uint64(32))
 
 
