@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrforge.llm.exact_copies import mark_exact_copies
+from attrforge.llm.packing import pack_documents
 from attrforge.llm.repeated_passages import remove_repeated_passages
 from attrforge.llm.repetition import repetition_report
 from attrforge.llm.shards import assign_shards
 from attrforge.llm.source_mixture import mix_sources
+from attrforge.llm.token_files import read_documents, write_token_files
 from attrforge.workspace import table_path
 
 
@@ -46,3 +53,26 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which a training run reads the documents, with no source read more than twice."""
     return mix_sources(documents(spark, data_dir), max_passes=2.0).drop("doc_key")
+
+
+def word_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, its place in training sequences of 4096 ids."""
+    return pack_documents(documents(spark, data_dir), word_tokenizer(), end_id=1, capacity=4096)
+
+
+def _digest(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, start: int) -> pa.RecordBatch:
+    data = memoryview(ids.astype("<u4").tobytes())
+    ends = (4 * offsets).tolist()
+    return pa.RecordBatch.from_pydict({
+        "doc_id": doc_ids, "start": start + offsets[:-1], "n_tokens": np.diff(offsets),
+        "ids_crc32": pa.array([crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())})
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, place, number and checksum of its token ids as read back from the files."""
+    files = write_token_files(documents(spark, data_dir), word_tokenizer(), end_id=2)
+    return read_documents(files, _digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
