@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrforge.llm.exact_copies import mark_exact_copies
+from attrforge.llm.near_copies import near_copies
 from attrforge.llm.packing import pack_documents
 from attrforge.llm.repeated_passages import remove_repeated_passages
 from attrforge.llm.repetition import repetition_report
@@ -76,3 +77,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, place, number and checksum of its token ids as read back from the files."""
     files = write_token_files(documents(spark, data_dir), word_tokenizer(), end_id=2)
     return read_documents(files, _digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near copies and whether it is the one to keep."""
+    return near_copies(documents(spark, data_dir))
