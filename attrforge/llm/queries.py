@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrforge.llm.exact_copies import mark_exact_copies
+from attrforge.llm.languages import identify_languages, learn_languages
 from attrforge.llm.near_copies import near_copies
 from attrforge.llm.packing import pack_documents
+from attrforge.llm.page_archives import read_packages, write_packages
 from attrforge.llm.repeated_passages import remove_repeated_passages
 from attrforge.llm.repetition import repetition_report
 from attrforge.llm.shards import assign_shards
@@ -82,3 +84,18 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of near copies and whether it is the one to keep."""
     return near_copies(documents(spark, data_dir))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its WARC record as read back from the packages it was written to."""
+    packages = write_packages(spark.read.parquet(table_path(data_dir, "pages")))
+    return read_packages(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its predicted language; a quarter of the documents is held out from training."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(2)) % 4 == 2
+    model = learn_languages(docs.where(~held_out))
+    found = identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model, ["doc_id", "held_out"])
+    return found.select("doc.doc_id", "doc.held_out", "lang_pred", "score")
