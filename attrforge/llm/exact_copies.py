@@ -8,14 +8,17 @@ folder therefore also finds copies of documents from earlier calls.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrforge.llm.storage import stored
 from attrforge.workspace import run_dir
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+SHARED_ROWS = 50_000
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -49,16 +52,34 @@ def _update_groups(spark: SparkSession, folder: str) -> DataFrame:
         query = (groups.writeStream.outputMode("update").foreachBatch(save)
                  .option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start())
         query.awaitTermination()
-    return (spark.read.parquet(f"{folder}/groups").groupBy("digest")
-            .agg(F.min("first").alias("first"), F.max("copies").alias("copies")))
+    return stored(spark.read.parquet(f"{folder}/groups").groupBy("digest")
+                  .agg(F.min("first").alias("first"), F.max("copies").alias("copies")), "texts-seen")
 
 
-def mark_exact_copies(docs: DataFrame, folder: str | None = None) -> DataFrame:
+def _texts_differ(arrivals: DataFrame, groups: DataFrame) -> bool:
+    """Whether any digest stands for different texts; compares all bytes of all copies.
+
+    A group of more than ``SHARED_ROWS`` copies is spread over several tasks.
+    """
+    hits = groups.where("copies > 1")
+    parts = (hits.agg(F.max("copies")).first()[0] or 0) // SHARED_ROWS + 1
+    hits = hits.select("digest", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+    texts = arrivals.select("digest", F.pmod("locator.row", F.lit(parts)).cast("long").alias("part"), F.col("doc.text").alias("text"))
+    content = normalized(F.col("text"))
+    ends = texts.join(hits, ["digest", "part"]).groupBy("digest", "part").agg(F.min(content).alias("low"), F.max(content).alias("high"))
+    return not ends.groupBy("digest").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high").isEmpty()
+
+
+def sha256(content: Column) -> Column:
+    return F.sha2(content, 256)
+
+
+def mark_exact_copies(docs: DataFrame, folder: str | None = None, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Group documents by equal text and say which row of each group stays.
 
     Needs the columns doc_id and text. Returns one row per document that has arrived in
     ``folder`` (by default a fresh one below the shared checkpoint folder): doc (the whole
-    input row), digest (SHA-256 of the normalised text), keep_id, group_size and kept.
+    input row), digest (by default SHA-256 of the normalised text), keep_id, group_size and kept.
 
     Texts are equal when they are identical after each run of white space becomes one
     space; null counts as empty. The row with the smallest doc_id stays; null ids come
@@ -68,20 +89,15 @@ def mark_exact_copies(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = folder or run_dir(spark, "exact-copies")
-    (docs.select(F.struct(*docs.columns).alias("doc"), F.sha2(normalized(F.col("text")), 256).alias("digest"),
+    (docs.select(F.struct(*docs.columns).alias("doc"), digest(normalized(F.col("text"))).alias("digest"),
                  F.struct(F.expr("uuid()").alias("arrival"), F.monotonically_increasing_id().alias("row")).alias("locator"))
      .write.mode("append").parquet(f"{folder}/arrivals"))
     groups = _update_groups(spark, folder)
     arrivals = spark.read.parquet(f"{folder}/arrivals")
-    hits = groups.where("copies > 1").select("digest", F.col("first.locator").alias("at"))
-    texts = arrivals.select("digest", "locator", normalized(F.col("doc.text")).alias("content"))
-    first = texts.join(hits, (texts.digest == hits.digest) & (texts.locator == hits["at"]), "left_semi")
-    differ = (texts.join(first.select("digest", F.col("content").alias("expected"), F.col("locator").alias("at")), "digest")
-              .where("locator != at and content != expected"))
-    marked = arrivals.join(groups, "digest")
-    if differ.isEmpty():
-        return marked.select("doc", "digest", F.col("first.doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
-                             (F.col("locator") == F.col("first.locator")).alias("kept"))
+    if not _texts_differ(arrivals, groups):
+        return arrivals.join(groups, "digest").select(
+            "doc", "digest", F.col("first.doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
+            (F.col("locator") == F.col("first.locator")).alias("kept"))
     row = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id").alias("doc_id"), "locator")
     by_text = (arrivals.groupBy("digest", normalized(F.col("doc.text")).alias("content"))
                .agg(F.min(row).alias("first"), F.count("*").alias("copies")))
