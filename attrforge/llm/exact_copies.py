@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 from attrforge.llm.storage import stored
 from attrforge.workspace import run_dir
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk, without space set aside ahead of use in each of many small stores.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 SHARED_ROWS = 50_000
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def normalized(text: Column) -> Column:
@@ -29,12 +33,14 @@ def normalized(text: Column) -> Column:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession):
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ON_DISK)
+    before = {k: spark.conf.get(k, None) for k in STATE_ON_DISK}
+    for k, v in STATE_ON_DISK.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def _update_groups(spark: SparkSession, folder: str) -> DataFrame:
