@@ -81,8 +81,11 @@ def _describe(batches):
             yield pa.RecordBatch.from_arrays([
                 part["doc_id"], part["text_hash"], pa.array(sizes), pa.array(keys[0].view(np.int64)),
                 pa.array(keys[1].view(np.int64)),
-                pa.FixedSizeListArray.from_arrays(pa.array(signature.view(np.int32).ravel()), COORDINATES).cast(pa.list_(pa.int32())),
-            ], ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "signature"])
+                pa.FixedSizeListArray.from_arrays(
+                    pa.array(signature[:, :POSTED].ravel().view(np.int32)), POSTED).cast(pa.list_(pa.int32())),
+                pa.FixedSizeBinaryArray.from_buffers(
+                    pa.binary(COORDINATES), len(sizes), [None, pa.py_buffer(signature.astype(np.uint8))]).cast(pa.binary()),
+            ], ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "posted", "low"])
 
 
 def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -115,7 +118,7 @@ def agreeing(task: np.ndarray, coordinates: np.ndarray) -> np.ndarray:
 
 def _join_postings(batches):
     for table in whole_groups(batches, "task", 10_000):
-        _, data = None, np.frombuffer(b"".join(table["low"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        data = np.frombuffer(b"".join(table["low"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
         node = table["node"].to_numpy()
         label = agreeing(table["task"].to_numpy(), data)
         found = np.flatnonzero(label != np.arange(len(label)))
@@ -197,15 +200,14 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = stored(docs.mapInArrow(_describe, f"doc_id {kind}, text_hash long, n_shingles long, set_a long, set_b long, "
-                                                  "signature array<int>"), "signatures")
+                                                  "posted array<int>, low binary"), "signatures")
     sets = described.where("n_shingles > 0")
     nodes = stored(sets.groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"),
-        F.first("signature").alias("signature"), F.min(F.struct("doc_id", "text_hash")).alias("at"))
+        F.first("posted").alias("posted"), F.first("low").alias("low"), F.min(F.struct("doc_id", "text_hash")).alias("at"))
         .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
-    low = F.unhex(F.array_join(F.transform("signature", lambda v: F.lpad(F.hex(v.bitwiseAND(255)), 2, "0")), ""))
-    postings = nodes.select("node", low.alias("low"), F.posexplode(F.slice("signature", 1, POSTED))).select(
+    postings = nodes.select("node", "low", F.posexplode("posted")).select(
         "node", "low", F.xxhash64("pos", "col").alias("posting"))
     shared = stored(postings.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1"), "postings")
     meeting = _in_blocks(postings.join(shared, "posting"), "posting", F.ceil(F.col("n") / POSTING_ROWS))
