@@ -17,43 +17,50 @@ from tokenizers import Tokenizer
 
 from attrforge.llm.textbytes import ranges
 
-MAX_WORDS = 400_000
+MAX_WORDS = 700_000
 TEXTS_AT_ONCE = 500
 _chunks = re.compile(r"[^ \t-\r]+").findall
 #: Letters, then marks that never join a word (an apostrophe may).
-_word_and_marks = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+_letters_and_marks = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+_latin = re.compile(r"[a-zß-öø-ÿ]+").fullmatch
+#: Byte-level vocabularies write bytes that don't print as the characters from 256 on.
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 _loaded: dict[str, WordTokenizer] = {}
 
 
+class _Parts(dict):
+    """Numbers parts of words as they are first looked up and keeps their ids end to end."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__({"": 0})
+        self.ids, self.ends = array("I"), array("q", [0, 0])
+        self._encode, self._letters = tokenizer.encode, tokenizer.model.tokenize
+
+    def __missing__(self, part: str) -> int:
+        if part.islower() and _latin(part):
+            self.ids.extend([t.id for t in self._letters(part.encode().decode("latin-1").translate(BYTE_SIGNS))])
+        else:
+            self.ids.extend(self._encode(part, add_special_tokens=False).ids)
+        self.ends.append(len(self.ids))
+        self[part] = number = len(self.ends) - 2
+        return number
+
+
 class _Words(dict):
-    """Numbers words as they are first looked up and keeps their ids end to end."""
+    """Numbers words as they are first looked up; each has two parts, the second often empty."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.ids, self.ends = array("I"), array("q", [0])
-        self._parts: dict[str, array] = {}
-        self._tokenizer = tokenizer
-
-    def _part(self, part: str) -> array:
-        found = self._parts.get(part)
-        if found is None:
-            if part.isascii() and part.isalpha():
-                found = array("I", [t.id for t in self._tokenizer.model.tokenize(part)])
-            else:
-                found = array("I", self._tokenizer.encode(part, add_special_tokens=False).ids)
-            self._parts[part] = found
-        return found
-
-    def __missing__(self, chunk: str) -> int:
-        split = _word_and_marks(chunk)
+        self.parts, self.pairs = _Parts(tokenizer), array("i")
+
+    def __missing__(self, word: str) -> int:
+        split = _letters_and_marks(word)
         if split:
-            self.ids.extend(self._part(split[1].lower()))
-            if split[2]:
-                self.ids.extend(self._part(split[2]))
+            letters, marks = split.groups()
+            self.pairs.extend((self.parts[letters.lower()], self.parts[marks]))
         else:
-            self.ids.extend(self._tokenizer.encode(chunk, add_special_tokens=False).ids)
-        self.ends.append(len(self.ids))
-        self[chunk] = number = len(self.ends) - 2
+            self.pairs.extend((self.parts[word], 0))
+        self[word] = number = len(self)
         return number
 
 
@@ -76,12 +83,13 @@ class WordTokenizer:
             if text:
                 numbers.extend(map(words.__getitem__, _chunks(text)))
             counts.append(len(numbers) - before)
-        ids, ends = np.array(words.ids, np.uint32), np.array(words.ends, np.int64)
         numbers = np.frombuffer(numbers, np.int32) if numbers else np.zeros(0, np.int32)
-        sizes = ends[numbers + 1] - ends[numbers]
-        found = ids[ranges(ends[numbers], sizes)]
+        ids, ends = np.array(words.parts.ids, np.uint32), np.array(words.parts.ends, np.int64)
+        parts = np.array(words.pairs, np.int32).reshape(-1, 2)[numbers].ravel()
+        sizes = ends[parts + 1] - ends[parts]
+        found = ids[ranges(ends[parts], sizes)]
         sums = np.concatenate([[0], np.cumsum(sizes)])
-        text_ends = sums[np.cumsum(counts)]
+        text_ends = sums[2 * np.cumsum(np.array(counts, np.int64))]
         return np.insert(found, text_ends, end_id), np.concatenate([[0], text_ends + np.arange(1, len(texts) + 1)])
 
 
