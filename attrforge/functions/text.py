@@ -26,7 +26,7 @@ INNER_SPACE_RE = "[\\s\\u00A0]"
 
 # A usable e-mail key: one '@', text before it, and after it a dot that is
 # neither the first nor the last character of the domain.
-EMAIL_SHAPE_RE = "^[^@]+@[^@]+\\.[^@]+$"
+EMAIL_SHAPE_RE = r"^[^@]+@[^@]+\.[^@]+\z"
 
 
 def col(c: ColumnLike) -> Column:
@@ -51,7 +51,7 @@ def normalized_key(c: ColumnLike) -> Column:
 
 def key_without_padding(c: ColumnLike) -> Column:
     """Lower-case and strip spaces, tabs and no-break spaces from both ends."""
-    return F.regexp_replace(F.lower(col(c)), f"^{PAD_CHARS_RE}+|{PAD_CHARS_RE}+$", "")
+    return F.regexp_replace(F.lower(col(c)), f"^{PAD_CHARS_RE}+|{PAD_CHARS_RE}+\\z", "")
 
 
 def upper_initial(c: ColumnLike) -> Column:
@@ -80,7 +80,7 @@ def is_sentinel(c: ColumnLike) -> Column:
 
 def is_padded(c: ColumnLike) -> Column:
     """Starts or ends with a space, tab or no-break space."""
-    return col(c).rlike(f"^{PAD_CHARS_RE}|{PAD_CHARS_RE}$")
+    return col(c).rlike(f"^{PAD_CHARS_RE}|{PAD_CHARS_RE}\\z")
 
 
 def has_upper(c: ColumnLike) -> Column:
@@ -97,8 +97,3 @@ def is_well_formed_email(c: ColumnLike) -> Column:
 def is_header_key(c: ColumnLike) -> Column:
     """A leaked CSV header: the key reads 'email' once trimmed and lower-cased."""
     return normalized_key(c) == "email"
-
-
-def digits_only(c: ColumnLike, max_digits: int) -> Column:
-    """True when the space-trimmed text is 1..max_digits ASCII digits."""
-    return trim_spaces(c).rlike(f"^[0-9]{{1,{max_digits}}}$")

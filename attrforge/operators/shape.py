@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +11,6 @@ from pyspark.sql import types as T
 MAX_COLUMN_NAME = 128
 
 
-def apply_mapping(df: DataFrame, mappings: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Keep, rename and type columns: ``[(source, target, type), ...]``.
-
-    Casts use try_cast so that dirty text becomes NULL instead of failing.
-    """
-    return df.select(*[F.col(src).try_cast(t).alias(dst) for src, dst, t in mappings])
-
-
 def drop_null_columns(df: DataFrame) -> DataFrame:
     """Drop every column that is NULL in all rows; rows are never dropped.
 

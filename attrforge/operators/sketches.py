@@ -51,7 +51,7 @@ def approx_frequent_values(long: DataFrame, min_share: float = 0.02,
 
 def approx_age_quantiles(raw_age: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles and median of 1-3 digit ages per source, with exact counts."""
-    ages = (raw_age.where(trim_spaces("entry").rlike("^[0-9]{1,3}$")
+    ages = (raw_age.where(trim_spaces("entry").rlike(r"^[0-9]{1,3}\z")
                           & F.col("sourceid").isNotNull())
             .select("sourceid", trim_spaces("entry").cast("int").alias("age")))
     q = ages.groupBy("sourceid").agg(

@@ -74,21 +74,22 @@ def source_conflict_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A claim is a distinct (normalized key, attribute, entry) a source reports;
     the golden value is the greatest entry for that key and attribute over all
-    sources. The golden values are joined back on (key, attribute); a hot key
-    is split by adaptive skew-join handling.
+    sources. Each value carries the sources that report it, so a source's
+    agreeing claims are those of the greatest values and nothing is joined.
     """
-    rows = (family(spark, data_dir)
-            .select(normalized_key("email").alias("key"), "attribute", "entry", "sourceid")
-            .where(F.col("key").isNotNull() & F.col("entry").isNotNull()))
-    golden_values = rows.groupBy("key", "attribute").agg(F.max("entry").alias("golden"))
-    claims = rows.where(F.col("sourceid").isNotNull()).distinct()
-    judged = claims.join(golden_values, ["key", "attribute"])
-    return (judged.groupBy("sourceid")
-            .agg(F.count("*").alias("claims"),
-                 F.count_if(F.col("entry") != F.col("golden")).alias("disagreeing"))
-            .select("sourceid", F.col("claims").cast("bigint"),
-                    F.col("disagreeing").cast("bigint"),
-                    (F.col("disagreeing") / F.col("claims")).alias("disagreement")))
+    values = (family(spark, data_dir)
+              .select(normalized_key("email").alias("key"), "attribute", "entry", "sourceid")
+              .where(F.col("key").isNotNull() & F.col("entry").isNotNull())
+              .groupBy("key", "attribute", "entry").agg(F.collect_set("sourceid").alias("sources")))
+    greatest = values.groupBy("key", "attribute").agg(F.max(F.struct("entry", "sources")).alias("top"))
+    claims = values.select(F.explode("sources").alias("sourceid"), F.lit(0).alias("agrees"))
+    agreeing = greatest.select(F.explode("top.sources").alias("sourceid"), F.lit(1).alias("agrees"))
+    counts = claims.unionByName(agreeing).groupBy("sourceid").agg(
+        F.count_if(F.col("agrees") == 0).cast("bigint").alias("claims"),
+        F.sum("agrees").cast("bigint").alias("agreeing"))
+    disagreeing = F.col("claims") - F.col("agreeing")
+    return counts.select("sourceid", "claims", disagreeing.alias("disagreeing"),
+                         (disagreeing / F.col("claims")).alias("disagreement"))
 
 
 def source_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

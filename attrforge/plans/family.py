@@ -29,9 +29,9 @@ from attrforge.plans import golden as g
 from attrforge.sources import files
 from attrforge.sources.tables import (NARROW_ATTRIBUTES, RAW_SCHEMA, STACKED_TABLE,
                                       describe_tables, discover_family, export_manifest,
-                                      family_from_folder, read_manifest, read_raw,
+                                      family_from_folder, family_tables, read_manifest, read_raw,
                                       read_table, register_parquet_tables)
-from attrforge.workspace import run_database, run_dir, run_together
+from attrforge.workspace import run_database, run_dir
 
 FAMILY_TABLES = tuple(f"field_{a}" for a in NARROW_ATTRIBUTES) + (STACKED_TABLE,)
 DELIVERY_TABLES = ("deliveries", "delivery_lines")
@@ -56,13 +56,13 @@ def _register(spark: SparkSession, data_dir: str, tables) -> str:
 
 def discover_field_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register all tables in one database, then read the family found by name."""
-    db = _register(spark, data_dir, FAMILY_TABLES + DELIVERY_TABLES)
+    db = _register(spark, data_dir, (*family_tables(spark, data_dir), *DELIVERY_TABLES))
     return discover_family(spark, db)
 
 
 def describe_field_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the family tables, then list their columns and types as a table."""
-    db = _register(spark, data_dir, FAMILY_TABLES)
+    db = _register(spark, data_dir, family_tables(spark, data_dir))
     return describe_tables(spark, db)
 
 
@@ -118,11 +118,6 @@ def publish_wide(spark: SparkSession, golden_map: DataFrame, path: str,
     if columns is None:
         attrs = golden_map.select(F.explode(F.map_keys("attributes")).alias("attribute"))
         columns = unique_column_names(spark, attrs)
-    # A wide row costs far more to build than its map form weighs, so a map
-    # table small enough to sit in a few partitions is spread over all cores.
-    cores = spark.sparkContext.defaultParallelism
-    if golden_map.rdd.getNumPartitions() < cores:
-        golden_map = golden_map.repartition(cores)
     wide = widen_map(golden_map, dict(sorted(columns.items())))
     wide.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -131,16 +126,10 @@ def publish_wide(spark: SparkSession, golden_map: DataFrame, path: str,
 def consolidate_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden record over the whole family; publishes the wide form, returns the map form."""
     root = run_dir(spark, "consolidate_family")
-    rows = family_long(family(spark, data_dir))
-    golden = consolidate(rows)
-    # The attributes present on a non-NULL key are exactly the map keys; the
-    # column names are derived from them while the map form is written.
-    present = rows.where(F.col("email").isNotNull()).select("attribute")
-    _, columns = run_together([
-        lambda: golden.write.mode("overwrite").parquet(f"{root}/golden_map"),
-        lambda: unique_column_names(spark, present)])
+    golden = consolidate(family_long(family(spark, data_dir)))
+    golden.write.mode("overwrite").parquet(f"{root}/golden_map")
     stored = spark.read.parquet(f"{root}/golden_map")
-    publish_wide(spark, stored, f"{root}/golden_wide", columns)
+    publish_wide(spark, stored, f"{root}/golden_wide")
     return stored
 
 

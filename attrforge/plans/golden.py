@@ -290,7 +290,7 @@ def typed_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
     def numbers(table: str, attribute: str) -> DataFrame:
         raw = _raw(spark, data_dir, table)
         digits = trim_spaces("entry")
-        return (raw.where(digits.rlike("^[0-9]{1,9}$"))
+        return (raw.where(digits.rlike(r"^[0-9]{1,9}\z"))
                 .select(normalized_key("email").alias("email"), F.lit(attribute).alias("attribute"),
                         digits.cast("bigint").alias("n")))
     rows = numbers("field_age", "age").unionByName(numbers("field_netincome", "net_income"))

@@ -35,12 +35,12 @@ def _field_re(sep: str) -> str:
 
 def _line_re(sep: str) -> str:
     f = _field_re(sep)
-    return f"^(?:{f})(?:{sep}(?:{f}))*+$"
+    return f"^(?:{f})(?:{sep}(?:{f}))*+\\z"
 
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing CR; on line 1 also drop a leading byte-order mark."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, f"^{BOM}", "")).otherwise(no_cr)
 
 
@@ -98,7 +98,7 @@ def parse_lines(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
                  F.regexp_extract_all(F.concat(F.col("_sep"), F.col("_clean")), field_re, F.lit(1)))
     step4 = step3.select("*", F.transform(raw, unquote).alias("_f"))
     third = F.col("_f")[2]
-    good_source = third.isNull() | (third.rlike("^-?[0-9]+$") & third.try_cast("bigint").isNotNull())
+    good_source = third.isNull() | (third.rlike(r"^-?[0-9]+\z") & third.try_cast("bigint").isNotNull())
     reason = (F.when(F.col("skipped"), F.lit(None).cast("string"))
               .when(~F.col("_balanced"), F.lit("unbalanced_quote"))
               .when(F.size("_f") != 3, F.lit("field_count"))

@@ -162,14 +162,14 @@ def store_partitioned(df: DataFrame, path: str, column: str,
 
     Rows are clustered by the partition column so each task writes few
     folders. A partition value with more than ``rows_per_task`` rows is split
-    over several tasks by a hash salt sized from its row count, so a hot value
+    over several tasks by a salt sized from its row count, repeated rows too, so a hot value
     does not land on one task while small values still get one file each. The
     per-value counts have one row per partition folder and are broadcast.
     """
     counts = df.groupBy(column).agg(F.count("*").alias("_n"))
     pieces = F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_task)), F.lit(1))
     salted = (df.join(F.broadcast(counts), column)
-              .withColumn("_salt", F.pmod(F.xxhash64(*df.columns), pieces)))
+              .withColumn("_salt", F.pmod(F.monotonically_increasing_id(), pieces)))
     # An explicit task count: adaptive execution would otherwise merge the
     # small partitions into one task that writes every folder in turn.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

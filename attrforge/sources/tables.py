@@ -15,7 +15,6 @@ of a union of hundreds of scans.
 from __future__ import annotations
 
 import fnmatch
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
@@ -44,13 +43,6 @@ FAMILY_PREFIX = "field_"
 STACKED_TABLE = "field_observations"
 
 
-def _bare_path(p: str) -> str:
-    """Compare paths without a ``file:`` scheme or repeated leading slashes."""
-    p = re.sub(r"^file:", "", p)
-    p = re.sub(r"^/+", "/", p)
-    return p.rstrip("/")
-
-
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read one narrow attribute table with its declared schema."""
     return spark.read.format(fmt).schema(RAW_SCHEMA).load(path)
@@ -61,32 +53,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Stack frames pairwise, so that hundreds of them nest only a few levels deep."""
+    while len(parts) > 1:
+        parts = [parts[i].unionByName(parts[i + 1]) if i + 1 < len(parts) else parts[i]
+                 for i in range(0, len(parts), 2)]
+    return parts[0]
+
+
 def scan_narrow_tables(spark: SparkSession, locations: Mapping[str, str],
                        fmt: str = "parquet") -> DataFrame:
     """Read narrow tables ``{attribute: location}`` as one long frame.
 
-    One scan covers every location. A row's attribute is found by joining the
-    file it came from (or that file's folder) against the location table.
+    Each table's rows carry its attribute as a literal, so a filter on the
+    attribute skips whole tables and the way a path is written does not matter.
     """
     if not locations:
         return spark.createDataFrame([], LONG_SCHEMA)
-    paths = list(locations.values())
-    lookup = spark.createDataFrame(
-        [(_bare_path(p), a) for a, p in locations.items()], "loc string, attribute string")
-    scanned = (spark.read.format(fmt).schema(RAW_SCHEMA).load(paths)
-               .select("email", "entry", "sourceid",
-                       F.regexp_replace(F.col("_metadata.file_path"), "^file:/+", "/")
-                       .alias("_file")))
-    scanned = scanned.withColumn("_folder", F.regexp_extract("_file", "^(.*)/[^/]*$", 1))
-    by_file = F.broadcast(lookup.withColumnRenamed("loc", "_file")
-                          .withColumnRenamed("attribute", "_a1"))
-    by_folder = F.broadcast(lookup.withColumnRenamed("loc", "_folder")
-                            .withColumnRenamed("attribute", "_a2"))
-    tagged = (scanned.join(by_file, "_file", "left")
-              .join(by_folder, "_folder", "left")
-              .select(F.coalesce("_a1", "_a2").alias("attribute"),
-                      "email", "entry", "sourceid"))
-    return tagged
+    return union_all([
+        read_raw(spark, path, fmt).select(F.lit(attribute).alias("attribute"), "email", "entry", "sourceid")
+        for attribute, path in locations.items()])
+
+
+def family_tables(spark: SparkSession, data_dir: str, prefix: str = FAMILY_PREFIX) -> list[str]:
+    """Names of the family tables stored in a folder, sorted. Lists files without reading them."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{data_dir.rstrip('/')}/{prefix}*.parquet").select("path"))
+    name = F.regexp_extract("path", rf"/({prefix}[^/]*)\.parquet(?:/[^/]*)*\z", 1)
+    return sorted(r.name for r in files.select(name.alias("name")).distinct().collect())
 
 
 def read_stacked(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -95,10 +89,18 @@ def read_stacked(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 
 def family_from_folder(spark: SparkSession, data_dir: str,
-                       attributes: Iterable[str] = NARROW_ATTRIBUTES,
+                       attributes: Iterable[str] | None = None,
                        stacked: str | None = STACKED_TABLE) -> DataFrame:
-    """The whole family stored as ``<data_dir>/field_<attr>.parquet`` files."""
+    """The whole family stored as ``<data_dir>/field_<attr>.parquet`` tables.
+
+    Without ``attributes`` every such table counts, however many there are;
+    ``stacked`` is the table that holds many attributes, if there is one.
+    """
     d = data_dir.rstrip("/")
+    if attributes is None:
+        found = family_tables(spark, data_dir)
+        attributes = [t[len(FAMILY_PREFIX):] for t in found if t != stacked]
+        stacked = stacked if stacked in found else None
     frame = scan_narrow_tables(
         spark, {a: f"{d}/{FAMILY_PREFIX}{a}.parquet" for a in attributes})
     if stacked:
@@ -157,8 +159,7 @@ def discover_family(spark: SparkSession, database: str,
     Members match ``pattern`` and have the key, value and source columns.
     Members that also have an ``attribute`` column are already long and are
     read as they are; the others get ``attribute`` = their name after the
-    pattern's fixed prefix. Narrow members sharing a provider are read in one
-    multi-path scan.
+    pattern's fixed prefix.
     """
     prefix = pattern.split("*", 1)[0]
     narrow: dict[str, dict[str, str]] = defaultdict(dict)
@@ -192,10 +193,7 @@ def discover_family(spark: SparkSession, database: str,
         parts.insert(0, scan_narrow_tables(spark, locations, provider))
     if not parts:
         return spark.createDataFrame([], LONG_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*LONG_COLUMNS)
+    return union_all(parts).select(*LONG_COLUMNS)
 
 
 # ---------------------------------------------------------------- manifest
