@@ -217,7 +217,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = stored(candidates.join(nodes.select("node", "n_shingles", "at"), "node"), "candidates")
     sizes = members.groupBy("root").agg(F.sum("n_shingles").alias("n"))
     members = members.join(sizes, "root").select("node", "root", "n", F.col("at.doc_id").alias("d"), F.col("at.text_hash").alias("h"))
-    texts = docs.join(members, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
+    texts = docs.join(members.hint("merge"), F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
     groups = components(_in_blocks(texts, "root", F.ceil(F.col("n") / GROUP_SHINGLES)).select("task", "node", "text")
                         .repartition("task").sortWithinPartitions("task").mapInArrow(_confirm(percent), "a long, b long"))
 
