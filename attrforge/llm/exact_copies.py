@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from attrforge.llm.storage import stored
 from attrforge.workspace import run_dir
 
-#: State on disk, without space set aside ahead of use in each of many small stores.
+#: State on disk in many small stores: none sets space aside ahead of use, together they keep to
+#: one memory limit, and each is closed once its part of the batch is saved.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 SHARED_ROWS = 50_000
 

@@ -14,7 +14,7 @@ from attrforge.llm.language_model import LONGEST, LanguageModel, train
 from attrforge.llm.textbytes import PrefixHashes, lower_ascii, mix, packs, ranges, word_spans
 
 UNKNOWN = "und"
-PACK_BYTES = 1 << 22
+PACK_BYTES = 1 << 21
 _letter = re.compile(r"[^\W\d_]").search
 
 

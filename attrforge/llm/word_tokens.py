@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from attrforge.llm.textbytes import ranges
 
-MAX_WORDS = 700_000
+MAX_WORDS = 500_000
 TEXTS_AT_ONCE = 500
 _chunks = re.compile(r"[^ \t-\r]+").findall
 #: Letters, then marks that never join a word (an apostrophe may).
