@@ -25,8 +25,14 @@ def key_names(firstname_raw: DataFrame) -> DataFrame:
             .groupBy("email").agg(F.max("first_name").alias("first_name")))
 
 
-def impute_gender(firstname_raw: DataFrame, golden: DataFrame) -> DataFrame:
-    """Predicted gender, its probability and support for keys lacking a gender."""
+def impute_gender(firstname_raw: DataFrame, golden: DataFrame,
+                  model_path: str | None = None) -> DataFrame:
+    """Predicted gender, its probability and support for keys lacking a gender.
+
+    ``golden`` needs email and gender. With ``model_path`` the model is stored there first; the
+    join on the name then starts from a plain scan, and adaptive execution can split the keys
+    of a very common name over several tasks.
+    """
     names = key_names(firstname_raw)
     known = golden.where(F.col("email").isNotNull() & F.col("gender").isin("m", "f")) \
         .select("email", "gender")
@@ -39,6 +45,9 @@ def impute_gender(firstname_raw: DataFrame, golden: DataFrame) -> DataFrame:
         F.when(F.col("_m") > F.col("_f"), F.lit("m")).otherwise(F.lit("f")).alias("predicted_gender"),
         (F.greatest("_m", "_f") / (F.col("_m") + F.col("_f"))).alias("probability"),
         (F.col("_m") + F.col("_f")).cast("bigint").alias("support"))
+    if model_path:
+        model.write.mode("overwrite").parquet(model_path)
+        model = golden.sparkSession.read.parquet(model_path)
     unknown = names.join(known.select("email"), "email", "left_anti")
     return unknown.join(model, "first_name").select(
         "email", "first_name", "predicted_gender", "probability", "support")

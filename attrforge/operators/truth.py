@@ -64,15 +64,29 @@ def winning_claims_per_source(by_value: DataFrame, trust: dict[int, float]) -> D
 
 def _stored_claims(long: DataFrame, work_path: str | None) -> DataFrame:
     """Claims grouped by value, tagged ``contested`` when their (key, attribute)
-    has more than one candidate value, stored once (partitioned by the tag)."""
+    has more than one candidate value, stored once (partitioned by the tag).
+
+    The grouped claims are stored before they are tagged: both sides of the tagging join then
+    come straight from a shuffle, so adaptive execution can split a key that holds many values.
+    """
     by_value = claims_by_value(claims(long))
-    groups = by_value.groupBy("key", "attribute").agg(F.count("*").alias("_candidates"))
-    tagged = by_value.join(groups, ["key", "attribute"]).select(
-        "key", "attribute", "value", "sources", (F.col("_candidates") > 1).alias("contested"))
+    spark = long.sparkSession
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        if not work_path:
+            return df
+        df.write.mode("overwrite").parquet(f"{work_path}/{name}")
+        return spark.read.parquet(f"{work_path}/{name}")
+
+    by_value = kept(by_value, "values")
+    rivals = kept(by_value.groupBy("key", "attribute").agg(F.count("*").alias("_n"))
+                  .where(F.col("_n") > 1), "rivals")
+    tagged = by_value.join(rivals, ["key", "attribute"], "left").select(
+        "key", "attribute", "value", "sources", F.col("_n").isNotNull().alias("contested"))
     if not work_path:
         return tagged
-    tagged.write.mode("overwrite").partitionBy("contested").parquet(work_path)
-    stored = long.sparkSession.read.parquet(work_path)
+    tagged.write.mode("overwrite").partitionBy("contested").parquet(f"{work_path}/tagged")
+    stored = spark.read.parquet(f"{work_path}/tagged")
     return stored.withColumn("contested", F.col("contested").cast("boolean"))
 
 

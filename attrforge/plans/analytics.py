@@ -66,7 +66,8 @@ def resolve_by_trust(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_gender_from_firstname(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender predicted from first names for keys without a golden gender."""
     return impute.impute_gender(_raw(spark, data_dir, "field_firstname"),
-                                g.golden_record_normalized(spark, data_dir))
+                                g.golden_gender_normalized(spark, data_dir),
+                                run_dir(spark, "gender_model"))
 
 
 def source_conflict_rate(spark: SparkSession, data_dir: str) -> DataFrame:

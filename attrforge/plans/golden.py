@@ -280,6 +280,12 @@ def golden_record_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditional_max(normalized_cleaned_rows(_raw_coded(spark, data_dir)), GOLDEN_COLUMNS)
 
 
+def golden_gender_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gender column of the normalized golden record, read from its own table alone."""
+    rows = normalized_cleaned_rows({"gender": _raw(spark, data_dir, RAW_TABLE["gender"])})
+    return conditional_max(rows, ["gender"])
+
+
 def golden_record_with_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalized key and coded attribute: winner, competing values, its sources and rows."""
     return winner_provenance(normalized_cleaned_rows(_raw_coded(spark, data_dir)))
@@ -350,15 +356,23 @@ def same_source_pair(gender: DataFrame, firstname: DataFrame, source: int) -> Da
     return expand_counts(pairs, "_n")
 
 
-def same_source_profile(gender: DataFrame, firstname: DataFrame, age: DataFrame) -> DataFrame:
-    """Distinct (email, first name, gender initial, age) agreeing on key and source."""
+def same_source_profile(gender: DataFrame, firstname: DataFrame, age: DataFrame,
+                        work_path: str | None = None) -> DataFrame:
+    """Distinct (email, first name, gender initial, age) agreeing on key and source.
+
+    With ``work_path`` the pairs of gender and age are stored there before names join them. The
+    second join then deals its rows anew, and adaptive execution can split a key that holds many.
+    """
     def distinct_side(df: DataFrame, value, name: str) -> DataFrame:
         return (df.where(F.col("email").isNotNull() & F.col("sourceid").isNotNull())
                 .select("email", "sourceid", value.alias(name)).distinct())
     a = distinct_side(gender, upper_initial("entry"), "gender")
     c = distinct_side(age, F.col("entry"), "age")
     b = distinct_side(firstname, F.col("entry"), "first_name")
-    return (a.join(c, ["email", "sourceid"]).join(b, ["email", "sourceid"])
+    pairs = a.join(c, ["email", "sourceid"])
+    if work_path:
+        pairs = _store(pairs, work_path)
+    return (pairs.join(b, ["email", "sourceid"])
             .select("email", "first_name", "gender", "age").distinct())
 
 
@@ -376,5 +390,6 @@ def same_source_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct first name, gender initial and age observations that agree on key and source."""
     return same_source_profile(_raw(spark, data_dir, "field_gender"),
                                _raw(spark, data_dir, "field_firstname"),
-                               _raw(spark, data_dir, "field_age"))
+                               _raw(spark, data_dir, "field_age"),
+                               run_dir(spark, "same_source_profile"))
 

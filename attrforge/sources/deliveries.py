@@ -141,42 +141,23 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 def redelivered_files(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """Files delivered more than once, their first delivery, and whether copies match.
 
-    Copies are compared exactly: every line of every copy is joined to the
-    first delivery's line with the same number and text; a copy is identical
-    when it has as many lines as the first and all of them found a match.
-    Only the lines of repeated files take part in that join.
+    Copies are identical when every line, taken with its number, occurs equally often in all of
+    them; the lines of repeated files are counted, never joined to each other. A copy without
+    lines equals only other copies without lines.
     """
-    per_file = deliveries.groupBy("file_name").agg(
-        F.count("*").alias("deliveries"),
+    repeated = deliveries.groupBy("file_name").agg(
+        F.count("*").alias("deliveries"), F.count_distinct("delivery_id").alias("_copies"),
         F.min(F.struct("received_at", "delivery_id")).alias("_first"),
         F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"))
-    repeated = per_file.where(F.col("deliveries") >= 2).select(
-        "file_name", "deliveries", F.col("_first.delivery_id").alias("first_delivery_id"),
-        "first_received_at", "last_received_at")
-    copies = deliveries.select("delivery_id", "file_name").join(
-        repeated.select("file_name", "first_delivery_id"), "file_name")
-    copy_lines = lines.join(copies, "delivery_id").select(
-        "file_name", "delivery_id", "first_delivery_id", "line_no", "line")
-    first_lines = copy_lines.where(F.col("delivery_id") == F.col("first_delivery_id")).select(
-        "file_name", "line_no", "line", F.lit(True).alias("_in_first"))
-    matched = copy_lines.join(first_lines, ["file_name", "line_no", "line"], "left")
-    per_copy = matched.groupBy("file_name", "delivery_id").agg(
-        F.count("*").alias("_lines"), F.count("_in_first").alias("_matched"))
-    first_size = per_copy.join(repeated.select("file_name", "first_delivery_id"), "file_name") \
-        .where(F.col("delivery_id") == F.col("first_delivery_id")) \
-        .select("file_name", F.col("_lines").alias("_first_lines"))
-    verdict = (per_copy.join(first_size, "file_name", "left")
-               .groupBy("file_name")
-               .agg(F.count("*").alias("_copies_with_lines"),
-                    F.bool_and((F.col("_lines") == F.col("_first_lines"))
-                               & (F.col("_matched") == F.col("_lines"))).alias("_same")))
-    out = repeated.join(verdict, "file_name", "left")
-    # A copy without any line is identical to the first only when both are empty.
-    copies_total = F.col("deliveries")
-    identical = F.coalesce(
-        F.when(F.col("_copies_with_lines") == copies_total, F.col("_same"))
-        .when(F.col("_copies_with_lines").isNull(), F.lit(True)), F.lit(False))
-    return out.select("file_name", F.col("deliveries").cast("bigint"),
-                      "first_delivery_id", "first_received_at", "last_received_at",
-                      identical.alias("identical"))
+        F.max("received_at").alias("last_received_at")).where(F.col("deliveries") >= 2)
+    copies = deliveries.select("delivery_id", "file_name").distinct().join(
+        repeated.select("file_name", "_copies"), "file_name")
+    per_copy = lines.join(copies, "delivery_id").groupBy(
+        "file_name", "_copies", "line_no", "line", "delivery_id").agg(F.count("*").alias("n"))
+    per_line = per_copy.groupBy("file_name", "_copies", "line_no", "line").agg(
+        ((F.count("*") == F.col("_copies")) & (F.min("n") == F.max("n"))).alias("_same"))
+    verdict = per_line.groupBy("file_name").agg(F.bool_and("_same").alias("_same"))
+    return repeated.join(verdict, "file_name", "left").select(
+        "file_name", F.col("deliveries").cast("bigint"),
+        F.col("_first.delivery_id").alias("first_delivery_id"), "first_received_at",
+        "last_received_at", F.coalesce("_same", F.lit(True)).alias("identical"))
