@@ -69,15 +69,6 @@ def widen_map(golden: DataFrame, columns: dict[str, str], key: str = "email",
                                 for a, c in columns.items()])
 
 
-def map_to_long(golden: DataFrame, key: str = "email",
-                attributes: str = "attributes") -> DataFrame:
-    """Explode a golden map into ``(email, attribute, value)`` rows."""
-    return golden.select(key, F.explode(attributes).alias("attribute", "value"))
-
-
-# ------------------------------------------------------------ other resolvers
-
-
 def normalized_claims(long: DataFrame) -> DataFrame:
     """Key trim(lower(email)), value trim(entry); drops NULL keys and NULL/empty values."""
     return (long.select("attribute", normalized_key("email").alias("email"),
