@@ -79,13 +79,13 @@ def _describe(batches):
                 keys[1, full] = mix(np.add.reduceat(mix(shingles ^ np.uint64(0x5DEECE66D)), bounds[:-1][full]))
             part = batch.slice(row, len(sizes))
             yield pa.RecordBatch.from_arrays([
-                part["doc_id"], part["text_hash"], pa.array(sizes), pa.array(keys[0].view(np.int64)),
+                part["doc_id"], part["row"], part["text_hash"], pa.array(sizes), pa.array(keys[0].view(np.int64)),
                 pa.array(keys[1].view(np.int64)),
                 pa.FixedSizeListArray.from_arrays(
                     pa.array(signature[:, :POSTED].ravel().view(np.int32)), POSTED).cast(pa.list_(pa.int32())),
                 pa.FixedSizeBinaryArray.from_buffers(
                     pa.binary(COORDINATES), len(sizes), [None, pa.py_buffer(signature.astype(np.uint8))]).cast(pa.binary()),
-            ], ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "posted", "low"])
+            ], ["doc_id", "row", "text_hash", "n_shingles", "set_a", "set_b", "posted", "low"])
 
 
 def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -184,12 +184,14 @@ def _in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
     return rows.withColumn("blocks", blocks.cast("long")).withColumn("task", F.explode(pair))
 
 
-def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = 75, row: str | None = None) -> DataFrame:
     """Find the group of near copies of every document.
 
     Needs doc_id and text; others are ignored. Returns one row per input row: doc_id,
-    n_shingles, component_id (smallest doc_id that links reach, its own included) and kept
-    (whether that is this document). ``percent`` is the least similarity and is 75 or more.
+    n_shingles, component_id (smallest doc_id that links reach, its own included) and kept, which
+    holds for exactly one row of each group, one with that doc_id. ``percent`` is the least
+    similarity and is 75 or more. ``row`` names a column of long numbers, one of its own for each
+    row, that is returned too, so that results find their rows where a doc_id is null or repeated.
 
     Texts are compared in lower case (A-Z) by five-word shingles; one with fewer words is a
     single shingle. Null texts and texts without words are linked with nothing. Repeated rows are
@@ -197,13 +199,14 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     if percent < 75:
         raise ValueError("the signatures are made for similarities of 75 percent or more")
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), number.alias("row"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    described = stored(docs.mapInArrow(_describe, f"doc_id {kind}, text_hash long, n_shingles long, set_a long, set_b long, "
+    described = stored(docs.mapInArrow(_describe, f"doc_id {kind}, row long, text_hash long, n_shingles long, set_a long, set_b long, "
                                                   "posted array<int>, low binary"), "signatures")
     sets = described.where("n_shingles > 0")
     nodes = stored(sets.groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("least"), F.first("n_shingles").alias("n_shingles"),
         F.first("posted").alias("posted"), F.first("low").alias("low"), F.min(F.struct("doc_id", "text_hash")).alias("at"))
         .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
@@ -221,11 +224,12 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     groups = components(_in_blocks(texts, "root", F.ceil(F.col("n") / GROUP_SHINGLES)).select("task", "node", "text")
                         .repartition("task").sortWithinPartitions("task").mapInArrow(_confirm(percent), "a long, b long"))
 
-    linked = stored(nodes.select("set_a", "set_b", "node", "least_id").join(groups, "node", "left")
+    linked = stored(nodes.select("set_a", "set_b", "node", "least").join(groups, "node", "left")
                     .withColumn("root", F.coalesce("root", "node")), "groups")
-    named = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    by_set = stored(linked.join(named, "root").select("set_a", "set_b", "component_id"), "components")
-    found = described.select("doc_id", "n_shingles", "set_a", "set_b").join(by_set, ["set_a", "set_b"], "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.col("doc_id").eqNullSafe(component).alias("kept"))
+    named = linked.groupBy("root").agg(F.min("least").alias("first"))
+    by_set = stored(linked.join(named, "root").select("set_a", "set_b", "first.doc_id", "first.row")
+                    .toDF("set_a", "set_b", "component_id", "kept_row"), "components")
+    found = described.select("doc_id", "row", "n_shingles", "set_a", "set_b").join(by_set, ["set_a", "set_b"], "left")
+    linkable = F.col("n_shingles") > 0
+    return found.select("doc_id", "n_shingles", F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                        (~linkable | (F.col("row") == F.col("kept_row"))).alias("kept"), *([F.col("row").alias(row)] if row else []))

@@ -34,9 +34,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    dropped = near_copies(docs).where("not kept").select(F.col("doc_id").alias("dropped"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
+    """One document of each group of near copies, also where a doc_id is null or repeated."""
+    numbered = stored(docs.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+    dropped = near_copies(numbered, row="row_no").where("not kept").select("row_no")
+    return numbered.join(dropped, "row_no", "left_anti").select(docs.columns)
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,4 +50,5 @@ def test_repeated_and_null_ids_and_an_empty_table(documents):
     docs = documents([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (None, "other words")])
     rows = near_copies(docs).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in rows) == [(-1, -1), (-1, 4), (4, 4), (4, 4)]
+    assert sorted((r.component_id or -1) for r in rows if r.kept) == [-1, 4]
     assert near_copies(docs.limit(0)).collect() == []

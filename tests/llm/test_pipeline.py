@@ -11,3 +11,13 @@ def test_stages_keep_clean_documents_and_pack_them(spark, documents):
         kept.append({r.doc_id for r in docs.select("doc_id").collect()})
     clean = set(range(40))
     assert kept == [clean | {100, 101}, clean | {101}, clean, clean, clean]
+
+
+def test_one_of_each_group_of_near_copies_stays_whatever_its_id(spark, documents):
+    prose = lambda seed: " ".join(f"word{(i * seed) % 997}" for i in range(120))
+    rows = [(1, prose(2)), (None, prose(2) + " end"), (None, prose(3)),
+            (7, prose(4)), (7, prose(5)), (6, prose(4) + " end"),
+            (None, prose(6)), (None, prose(6) + " end"), (8, prose(7)), (8, prose(7) + " end")]
+    kept = [(r.doc_id, r.text.removesuffix(" end")) for r in corpus_pipeline.drop_near_copies(spark, documents(rows), "").collect()]
+    assert sorted(kept, key=repr) == sorted([(1, prose(2)), (None, prose(3)), (6, prose(4)), (7, prose(5)),
+                                             (None, prose(6)), (8, prose(7))], key=repr)
