@@ -23,8 +23,12 @@ LEAST_SCORE = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language the model knows. What has no letters, or nothing in common with
-    any known language, goes. The label in ``lang`` stays as it came."""
-    found = identify_languages(docs, learn_languages(docs))
+    any known language, goes. The label in ``lang`` stays as it came. Without labelled text there
+    is no model, and every text that has a letter stays."""
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("doc.*")
 
 

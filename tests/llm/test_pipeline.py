@@ -21,3 +21,10 @@ def test_one_of_each_group_of_near_copies_stays_whatever_its_id(spark, documents
     kept = [(r.doc_id, r.text.removesuffix(" end")) for r in corpus_pipeline.drop_near_copies(spark, documents(rows), "").collect()]
     assert sorted(kept, key=repr) == sorted([(1, prose(2)), (None, prose(3)), (6, prose(4)), (7, prose(5)),
                                              (None, prose(6)), (8, prose(7))], key=repr)
+
+
+def test_texts_with_letters_stay_when_no_language_is_labelled(spark, documents):
+    docs = documents([(1, "some words"), (2, "été"), (3, "日本語"), (4, "12 34 !?"), (5, ""), (6, None), (None, "a")])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 3, None}
