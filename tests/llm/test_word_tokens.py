@@ -11,14 +11,12 @@ from attrforge.llm.word_tokens import WordTokenizer
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PIECES = ["Don't", "it's", "'sword", "naïve", "ÉCOLE", "été", "ß", "µª", "İstanbul", "ΣΑΣ", "日本語", "x1y22", "a,b.", "…",
-          " ", "\x1c", "\x85", "<|endoftext|>", "</w>", "#$%", "🙂🙂", "‍", "Ŀl", "--", "''", "\n", "\t\r", "  "]
+          " ", "\x1c", "\x85", "<|endoftext|>", "<|startoftext|>", "</w>", "#$%", "🙂🙂", "‍", "Ŀl", "--", "''", "\n", "\t\r", "  "]
 
 
 @pytest.fixture(scope="module")
 def plain():
-    tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(PATH)
 
 
 @settings(max_examples=300, deadline=None)
@@ -30,6 +28,10 @@ def test_ids_equal_those_of_whole_texts(plain, texts):
     assert got == [plain.encode(t or "", add_special_tokens=False).ids + [7] for t in texts]
 
 
+def test_special_tokens_in_texts_get_their_own_ids():
+    assert WORDS.encode(["one <|endoftext|> two"], 7)[0].tolist() == [637, 49407, 1237, 7]
+
+
 def test_words_can_be_forgotten(plain, monkeypatch):
     monkeypatch.setattr(word_tokens, "MAX_WORDS", 2)
     tokenizer = WordTokenizer(PATH)
