@@ -93,14 +93,20 @@ def new_model(languages: list[str], units: int = 16, seed: int = 7) -> LanguageM
 
 def train(languages: list[str], samples: list[tuple[np.ndarray, np.ndarray]], steps: int = 700, batch: int = 512,
           rate: float = 0.01, seed: int = 7) -> LanguageModel:
-    """Fit a model to words: per length, the words (word, byte) and their language numbers."""
+    """Fit a model to words: per length, the words (word, byte) and their language numbers.
+
+    Words are drawn so that every language counts the same, however few words it has.
+    """
     model, draw = new_model(languages, seed=seed), np.random.default_rng(seed)
-    weight = np.array([w.size for w, _ in samples], np.float64)
+    known = sum(w.shape[1] * np.bincount(language, minlength=len(languages)) for w, language in samples)
+    reach = [np.cumsum(1 / known[language]) for _, language in samples]
+    weight = np.array([w.shape[1] * r[-1] for (w, _), r in zip(samples, reach, strict=True)])
     mean = {k: np.zeros_like(v) for k, v in model.weights.items()}
     square = {k: np.zeros_like(v) for k, v in model.weights.items()}
     for step in range(1, steps + 1):
-        words, language = samples[draw.choice(len(samples), p=weight / weight.sum())]
-        rows = draw.integers(0, len(words), batch)
+        length = draw.choice(len(samples), p=weight / weight.sum())
+        words, language = samples[length]
+        rows = np.minimum(np.searchsorted(reach[length], draw.random(batch) * reach[length][-1], "right"), len(words) - 1)
         _, gradients = model.gradients(words[rows], language[rows])
         now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
         for k, g in gradients.items():

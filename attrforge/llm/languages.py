@@ -33,15 +33,37 @@ def _by_size(start: np.ndarray, size: np.ndarray):
         yield own, start[own][:, None] + np.arange(n)
 
 
+def _quota(counts: list[int], rows: int) -> float:
+    """Most texts a language may give so that all together give ``rows``, and each at least one."""
+    for i, count in enumerate(sorted(counts)):
+        share = rows / (len(counts) - i)
+        if count > share:
+            return max(share, 1.0)
+        rows -= count
+    return float(max(counts, default=1))
+
+
 def learn_languages(docs: DataFrame, sample_rows: int = 3000, sample_chars: int = 20_000) -> LanguageModel | None:
     """Train a model on the columns text and lang of labelled rows.
 
-    It learns from ``sample_rows`` rows drawn by hash, up to ``sample_chars`` characters of each;
-    this sample alone comes to the driver. Without labelled text there is no model.
+    It learns from about ``sample_rows`` distinct texts drawn by hash, up to ``sample_chars``
+    characters of each. Every language has an equal quota of them, at least one; what small
+    languages leave goes to the others. Only this sample and one row per language come to the
+    driver. Without labelled text there is no model.
     """
-    rows = (docs.where("lang is not null and text is not null")
-            .select("lang", F.substring("text", 1, sample_chars).alias("text"), F.xxhash64("text").alias("order"))
-            .orderBy("order", "lang").limit(sample_rows).toArrow())
+    labelled = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
+                .select("lang", "text", F.xxhash64("text").alias("order")))
+    languages = (labelled.select("lang", "order").distinct().groupBy("lang")
+                 .agg(F.count("*").alias("n"), F.min("order").alias("least")).collect())
+    if not languages:
+        return None
+    quota = _quota([r.n for r in languages], sample_rows)
+    last = docs.sparkSession.createDataFrame(
+        [(r.lang, max(r.least, int(min(1.0, quota / r.n) * (1 << 64)) - (1 << 63) - 1)) for r in languages],
+        "lang string, last long")
+    rows = (labelled.join(F.broadcast(last), "lang").where("order <= last").groupBy("lang", "order")
+            .agg(F.first(F.substring("text", 1, sample_chars)).alias("text"))
+            .toArrow().sort_by([("order", "ascending"), ("lang", "ascending")]))
     names = sorted(set(rows["lang"].to_pylist()))
     language = np.array([names.index(x) for x in rows["lang"].to_pylist()], np.int64)
     samples: dict[int, list] = {}

@@ -8,7 +8,7 @@ import pytest
 
 from attrforge.llm import source_mixture
 from attrforge.llm.language_model import new_model
-from attrforge.llm.languages import identify_languages, learn_languages
+from attrforge.llm.languages import _quota, identify_languages, learn_languages
 from attrforge.llm.shards import assign_shards
 from attrforge.llm.source_mixture import entropy, find_mixture, mix_sources
 
@@ -43,6 +43,25 @@ def test_held_out_texts_are_named(documents):
     assert identify_languages(documents([(1, "text")]), None).first().lang_pred == "und"
 
 
+def test_rare_languages_are_learnt_beside_many_copies(documents):
+    # Two made-up languages; most rows are copies of a few texts in the first.
+    draw = random.Random(5)
+    speak = lambda parts: " ".join("".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(60))
+    common, rare = ["ba", "do", "ki"], ["ux", "ez", "yq"]
+    texts = [speak(common) for _ in range(40)]
+    rows = [(i, texts[i % 4 if i < 2000 else i % 40], "xx", None, None) for i in range(2400)]
+    rows += [(5000, speak(rare), "yy", None, None)]
+    model = learn_languages(documents(rows), sample_rows=30)
+    assert model.languages == ["xx", "yy"]
+    unseen = documents([(i, speak(rare if i % 2 else common)) for i in range(20)])
+    assert all(r.lang_pred == ("yy" if r.doc.doc_id % 2 else "xx") for r in identify_languages(unseen, model).collect())
+
+
+@pytest.mark.parametrize(("counts", "rows", "quota"), [([5, 1000, 1000], 105, 50), ([3, 4], 100, 4), ([9, 9, 9], 2, 1)])
+def test_small_languages_leave_their_quota_to_others(counts, rows, quota):
+    assert _quota(counts, rows) == quota
+
+
 def test_shards_are_even_and_keep_equal_texts_together(documents):
     draw = random.Random(6)
     texts = ["".join(draw.choices("abc é", k=draw.randint(0, 300))) for _ in range(900)] + ["same text"] * 150 + [None, "", None]
