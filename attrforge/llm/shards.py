@@ -1,9 +1,10 @@
 """Balanced shards from a k-d tree over document metadata.
 
 The tree halves the corpus again and again. A node is cut along the dimension in which
-its documents spread widest, at the median weighted by bytes, until every leaf holds its
-share of the target. Rows in one shard thus resemble each other in source, language and
-length. Documents with equal texts are one unit and always land together.
+its documents spread widest, at the median weighted by bytes, and the shards are shared out
+by the bytes on each side, until every leaf is one shard. Rows in one shard thus resemble each
+other in source, language and length. Documents with equal texts are one unit and always land
+together; a unit larger than a shard's share gets its own shard before the first cut.
 
 All medians of a level are found at once by histograms of bytes: three rounds of 65,536
 buckets settle the 48 bits of a coordinate. Only the cuts come back to the driver.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from attrforge.llm.storage import stored
@@ -34,10 +35,11 @@ def metadata_dimensions() -> dict[str, Column]:
     return {"source": place("source"), "lang": place("lang"), "length": length.cast("long")}
 
 
-def _cuts(nodes: DataFrame, targets: dict[int, float], axis: Column) -> dict[int, int]:
-    """Per node, the first coordinate at which the bytes so far reach the target."""
+def _cuts(nodes: DataFrame, targets: dict[int, float], axis: Column) -> dict[int, tuple[int, int]]:
+    """Per node, the last coordinate before the cut nearest to the target, and the bytes up to there."""
     cuts = {node: 0 for node in targets}
     below = {node: 0 for node in targets}
+    reached_at = {node: 0 for node in targets}
     by_node = lambda values: reduce(
         lambda rest, node: F.when(F.col("node") == node, F.lit(values[node])).otherwise(rest), values, F.lit(0))
     for digit in reversed(range(DIGITS)):
@@ -52,7 +54,21 @@ def _cuts(nodes: DataFrame, targets: dict[int, float], axis: Column) -> dict[int
         for row in found:
             cuts[row.node] += row["at"].bucket << shift
             below[row.node] = row["at"].reached - row["at"].bytes
-    return cuts
+            reached_at[row.node] = row["at"].reached
+    early = {n for n, target in targets.items() if below[n] and target - below[n] < reached_at[n] - target}
+    return {n: (cut - 1, below[n]) if n in early else (cut, reached_at[n]) for n, cut in cuts.items()}
+
+
+def _larger_than_a_share(units: DataFrame, key: list[str], shards: int) -> list[Row]:
+    """Units with more bytes than each shard gets of what is left, largest first."""
+    left = units.agg(F.sum("bytes")).first()[0] or 0
+    found: list[Row] = []
+    for unit in units.select(*key, "bytes").orderBy(F.desc("bytes"), *key).limit(shards - 1).collect():
+        if unit.bytes * (shards - len(found)) <= left:
+            break
+        left -= unit.bytes
+        found.append(unit)
+    return found
 
 
 def assign_shards(docs: DataFrame, shards: int = 8, dimensions: dict[str, Column] | None = None) -> DataFrame:
@@ -74,8 +90,12 @@ def assign_shards(docs: DataFrame, shards: int = 8, dimensions: dict[str, Column
     units = stored(rows.groupBy(*key).agg(F.sum("size").alias("bytes"),
                                           *(c.cast("long").alias(f"d_{n}") for n, c in dimensions.items())), "texts")
     tie = F.xxhash64(*key).bitwiseAND((1 << 32) - 1)
-    leaves = {0: (0, shards)}
     node: Column = F.lit(0)
+    alone = _larger_than_a_share(units, key, shards)
+    leaves = {0: (len(alone), shards - len(alone))}
+    for shard_no, unit in enumerate(alone):
+        leaves[-1 - shard_no] = (shard_no, 1)
+        node = F.when(reduce(Column.__and__, (F.col(k) == unit[k] for k in key)), -1 - shard_no).otherwise(node)
     while splits := {n: (first, count) for n, (first, count) in leaves.items() if count > 1}:
         nodes = units.withColumn("node", node)
         spread = nodes.where(F.col("node").isin(*splits)).groupBy("node").agg(
@@ -87,10 +107,12 @@ def assign_shards(docs: DataFrame, shards: int = 8, dimensions: dict[str, Column
         coordinate = reduce(lambda rest, n: F.when(F.col("node") == n, F.col(f"d_{widest[n]}")).otherwise(rest),
                             widest, F.lit(0))
         cuts = _cuts(nodes, targets, F.shiftleft(coordinate, 32).bitwiseOR(tie))
-        for n, cut in cuts.items():
+        total = {r.node: r.bytes for r in spread}
+        for n, (cut, size) in cuts.items():
             first, count = leaves.pop(n)
             left, right = 2 * n + 1, 2 * n + 2
-            leaves |= {left: (first, count // 2), right: (first + count // 2, count - count // 2)}
+            own_count = min(max(round(count * size / total[n]), 1), count - 1)
+            leaves |= {left: (first, own_count), right: (first + own_count, count - own_count)}
             own = F.shiftleft(F.col(f"d_{widest[n]}"), 32).bitwiseOR(tie)
             node = F.when(node == n, F.when(own <= cut, left).otherwise(right)).otherwise(node)
         for n in splits.keys() - cuts.keys():

@@ -81,6 +81,19 @@ def test_shards_are_even_and_keep_equal_texts_together(documents):
     assert assign_shards(documents([]).limit(0), 8).collect() == []
 
 
+def test_other_shards_are_even_beside_a_group_of_a_third_of_the_bytes(documents):
+    draw = random.Random(8)
+    texts = ["".join(draw.choices("abc", k=draw.randint(0, 300))) for _ in range(900)]
+    group = ["x" * 149] * (sum(len(t) + 1 for t in texts) // 300)
+    rows = [(i, t, draw.choice(["en", "fr"]), draw.choice(["s1", "s2"]), None) for i, t in enumerate(texts + group)]
+    sizes, homes = defaultdict(int), set()
+    for r in assign_shards(documents(rows), 8).collect():
+        sizes[r.shard] += r.size
+        homes |= {r.shard} if r.doc_id >= 900 else set()
+    assert len(homes) == 1 and sizes.pop(homes.pop()) == 150 * len(group)
+    assert len(sizes) == 7 and max(sizes.values()) - min(sizes.values()) <= 900
+
+
 def test_mixtures_meet_their_targets():
     tokens = [1_000_000, 90_000, 8_000, 0]
     mixture = find_mixture(tokens, max_passes=3)
