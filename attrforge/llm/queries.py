@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrforge.llm.clusters import cluster_embeddings
 from attrforge.llm.exact_copies import mark_exact_copies
 from attrforge.llm.languages import identify_languages, learn_languages
 from attrforge.llm.near_copies import near_copies
@@ -20,6 +21,8 @@ from attrforge.llm.repetition import repetition_report
 from attrforge.llm.shards import assign_shards
 from attrforge.llm.source_mixture import mix_sources
 from attrforge.llm.token_files import read_documents, write_token_files
+from attrforge.llm.whitening import whiten_embeddings
+from attrforge.llm.window_packing import pack_windows
 from attrforge.workspace import table_path
 
 
@@ -99,3 +102,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_languages(docs.where(~held_out))
     found = identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model, ["doc_id", "held_out"])
     return found.select("doc.doc_id", "doc.held_out", "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its four largest whitened components on a grid of 256 steps."""
+    return whiten_embeddings(spark.read.parquet(table_path(data_dir, "embeddings")), components=4, steps=256)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, the nearest of 16 centroids after three rounds, with a digest of the centroid."""
+    found = cluster_embeddings(spark.read.parquet(table_path(data_dir, "embeddings")), clusters=16, rounds=3)
+    written = F.array_join(F.transform("centroid", lambda c: c.cast("string")), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(written, 256).alias("centroid_sha256"))
+
+
+def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, its place in training windows of 1024 ids that need no padding."""
+    pieces = pack_windows(documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
