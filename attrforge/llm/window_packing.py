@@ -10,7 +10,6 @@ Windows that are still open at the end are laid end to end and cut anew, so noth
 
 from __future__ import annotations
 
-import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import islice
@@ -21,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
+from attrforge.llm.word_tokens import encoded
+
 MOST_OPEN = 4096
-TEXTS_AT_ONCE = 500
 ROWS_AT_ONCE = 5000
 PLACED = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -95,7 +95,8 @@ class WindowPacker:
         growth = self._more[length:] - self._less[:self.size + 1 - length]
         level = len(growth) - 1 - int(growth[::-1].argmin())
         window = self._take(level)
-        window.append(Piece(doc_id, whole, ids[whole:], len(ids)))
+        # A copy, as the window may stay open long after the batch of ids is done with.
+        window.append(Piece(doc_id, whole, ids[whole:].copy(), len(ids)))
         if level + length == self.size:
             yield window
         else:
@@ -128,7 +129,7 @@ def _rows(windows: Iterator[Window], first_id: int, kind: pa.DataType) -> Iterat
     for number, window in enumerate(windows, first_id):
         offset = 0
         for piece in window:
-            row = (piece.doc_id, piece.start, len(piece.ids), piece.ids.tobytes(), piece.doc_tokens, number, offset)
+            row = (piece.doc_id, piece.start, len(piece.ids), piece.ids.astype("<u4", copy=False).tobytes(), piece.doc_tokens, number, offset)
             for name, value in zip(("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"), row, strict=True):
                 columns[name].append(value)
             offset += len(piece.ids)
@@ -155,19 +156,14 @@ def pack_windows(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024)
     arrow_kind = to_arrow_type(kind)
 
     def pack(batches):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        encode, packer = Tokenizer.from_file(tokenizer).encode_batch_fast, WindowPacker(size)
+        packer = WindowPacker(size)
 
         def windows() -> Iterator[Window]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                    part = batch.slice(at, TEXTS_AT_ONCE)
-                    texts = [text or "" for text in part["text"].to_pylist()]
-                    for doc_id, found in zip(part["doc_id"].to_pylist(), encode(texts, add_special_tokens=False), strict=True):
-                        yield from packer.add(doc_id, np.array([*found.ids, end_id], "<u4"))
+            for batch, ids, offsets in encoded(batches, tokenizer, end_id):
+                for doc_id, start, end in zip(batch["doc_id"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+                    yield from packer.add(doc_id, ids[start:end])
             yield from packer.settle(last=True)
 
         yield from _rows(windows(), TaskContext.get().partitionId() << 40, arrow_kind)
