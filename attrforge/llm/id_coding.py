@@ -18,46 +18,45 @@ BLOCK = 4096
 
 def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words that hold the numbers, and the first word of each block of ``BLOCK`` numbers."""
-    numbers = np.asarray(numbers, np.uint64)
     n = len(numbers)
-    fit = np.ones(n, np.uint8)
-    choice = np.full(n, len(COUNTS) - 1, np.uint8)
-    position = np.arange(n)
-    block_end = np.minimum((position // BLOCK + 1) * BLOCK, n)
-    most = int(numbers.max()) if n else 0
+    row = BLOCK + int(COUNTS[0])  # zeros after each block let its last word reach beyond it
+    padded = np.zeros((-(-n // BLOCK), row), np.uint64)
+    padded[:, :BLOCK].flat[:n] = numbers
+    width = np.frexp(padded.astype(float))[1].astype(np.uint8)
+    choice = np.full(padded.shape, len(COUNTS) - 1, np.uint8)
+    widest, count = width, 1
     for k in reversed(range(len(COUNTS) - 1)):
-        if int(WIDTHS[k]) >= most.bit_length():
-            wide = np.zeros(n + 1, np.int64)
-        else:
-            wide = np.concatenate([[0], np.cumsum(numbers >> np.uint64(WIDTHS[k]) != 0)])
-            if wide[-1] == n:
-                break
-        good = wide[np.minimum(position + COUNTS[k], block_end)] == wide[:-1]
-        choice[good], fit[good] = k, COUNTS[k]
-    steps = fit.tolist()
-    chosen: list[int] = []
-    blocks = []
-    for start in range(0, n, BLOCK):
-        blocks.append(len(chosen))
-        end = min(start + BLOCK, n)
-        while start < end:
-            chosen.append(start)
-            start += steps[start]
-    at = np.array(chosen, np.int64)
+        while count < COUNTS[k]:  # the widest of the next ``count`` numbers
+            step = min(count, int(COUNTS[k]) - count)
+            widest = np.maximum(widest[:, :-step], widest[:, step:])
+            count += step
+        fits = widest[:, :BLOCK] <= WIDTHS[k]
+        if not fits.any():
+            break
+        np.copyto(choice[:, :BLOCK], k, where=fits)
+    padded, choice, width = padded.ravel(), choice.ravel(), width.ravel()
+    steps = COUNTS[choice]
+    starts = np.arange(0, len(padded), row)
+    ends = starts + np.minimum(BLOCK, n - np.arange(len(starts)) * BLOCK)
+    here, taken = starts, [starts]
+    while len(here):
+        here = here + steps[here]
+        here, ends = here[here < ends], ends[here < ends]
+        taken.append(here)
+    at = np.sort(np.concatenate(taken))
     selector = choice[at].astype(np.uint64)
-    words = np.zeros(len(at), np.uint64)
+    words = selector << np.uint64(60)
     for k in np.unique(selector).astype(int).tolist():
         own = np.flatnonzero(selector == k)
+        held = words[own]
         for i in range(COUNTS[k]):
-            place = at[own] + i
-            held = np.where(place < block_end[at[own]], numbers[np.minimum(place, n - 1)], np.uint64(0))
-            words[own] |= held << np.uint64(i * WIDTHS[k])
-    large = np.flatnonzero(numbers[at] >> np.uint64(60)) if n else at
-    words |= selector << np.uint64(60)
-    first = np.array(blocks, np.int64)
+            held |= padded[at[own] + i] << np.uint64(i * WIDTHS[k])
+        words[own] = held
+    first = np.searchsorted(at, starts)
+    large = np.flatnonzero(width[at] > 60)
     if len(large):
         words[large] = np.uint64(ESCAPE) << np.uint64(60)
-        words = np.insert(words, large + 1, numbers[at[large]])
+        words = np.insert(words, large + 1, padded[at[large]])
         first = first + np.searchsorted(large, first)
     return words, first
 
@@ -65,9 +64,10 @@ def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def unpack(words: np.ndarray, first: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` numbers of blocks whose first words are at ``first``."""
     selector = (words >> np.uint64(60)).astype(np.int64)
-    raw = np.zeros(len(words), np.bool_)
+    raw = np.zeros(len(words) + 1, np.bool_)
     for at in np.flatnonzero(selector == ESCAPE).tolist():
         raw[at + 1] = not raw[at]
+    raw = raw[:-1]
     escape = (selector == ESCAPE) & ~raw
     counts = np.where(raw | escape, 0, COUNTS[np.minimum(selector, len(COUNTS) - 1)])
     counts[raw] = 1

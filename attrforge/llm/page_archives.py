@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrforge.llm.sharedfiles import existing_file, new_file
-from attrforge.llm.storage import stored
+from attrforge.llm.storage import dealt_out, stored
 from attrforge.llm.zip_members import content_start, read_directory
 from attrforge.workspace import run_dir
 
@@ -148,5 +148,5 @@ def _fetch(batches):
 def read_packages(packages: DataFrame) -> DataFrame:
     """All pages in the packages at ``path``: page_id, url, record_type, refers_to, payload
     (null for revisits), payload_digest and payload_bytes (both of the full content)."""
-    ranges = packages.select("path").repartition("path").mapInArrow(_ranges, "path string, start long, lengths array<long>")
-    return ranges.repartition("path", "start").mapInArrow(_fetch, RECORD)
+    ranges = dealt_out(packages.select("path")).mapInArrow(_ranges, "path string, start long, lengths array<long>")
+    return dealt_out(stored(ranges, "package-ranges")).mapInArrow(_fetch, RECORD)

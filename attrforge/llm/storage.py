@@ -16,3 +16,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def dealt_out(items: DataFrame, most: int = 10_000) -> DataFrame:
+    """Give each row a task of its own, or spread the rows evenly over ``most`` tasks.
+
+    For small rows that stand for much work, such as files to read: by their size alone Spark
+    would hand them all to one task.
+    """
+    return items.repartition(max(1, min(items.count(), most)))

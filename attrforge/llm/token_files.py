@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from attrforge.llm.id_coding import pack, unpack
 from attrforge.llm.sharedfiles import existing_file, new_file
-from attrforge.llm.storage import stored
+from attrforge.llm.storage import dealt_out, stored
 from attrforge.llm.word_tokens import encoded
 from attrforge.workspace import run_dir
 
@@ -126,4 +126,4 @@ def read_documents(files: DataFrame, summarize, schema: str) -> DataFrame:
             for path, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist(), strict=True):
                 yield summarize(*read_token_file(path), start)
 
-    return files.select("path", "start").repartition("path").mapInArrow(read, schema)
+    return dealt_out(files.select("path", "start")).mapInArrow(read, schema)

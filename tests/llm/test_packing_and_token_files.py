@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -74,3 +75,14 @@ def test_files_give_back_ids_in_order(documents, monkeypatch, tmp_path):
     assert [d for d, _ in got] == [d for d, _ in sorted(rows, key=key)]
     expected = [(d, plain.encode(t or "", add_special_tokens=False).ids + [2]) for d, t in rows]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_files_are_read_by_a_task_each(spark, documents, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_files, "IDS_PER_FILE", 1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    files = token_files.write_token_files(documents(enumerate(TEXTS)), PATH, 2, str(tmp_path))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    names = lambda doc_ids, ids, offsets, start: pa.RecordBatch.from_pydict({"doc_id": doc_ids})
+    read = token_files.read_documents(files, names, "doc_id long")
+    assert read.rdd.getNumPartitions() == files.count() == len(TEXTS)
+    assert sorted(r.doc_id for r in read.collect()) == list(range(len(TEXTS)))

@@ -44,7 +44,9 @@ def test_pages_come_back_from_their_packages(spark, monkeypatch):
     rows = [(5, "http://a.test/ b\r\nX: y", long), (2, None, long), (9, "u", long), (3, "u", "short"), (4, "u", "short"),
             (6, "u", None), (7, "u", ""), (None, "u", long), (8, "u", other)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    got = {r.page_id: r for r in read_packages(write_packages(pages)).collect()}
+    read = read_packages(write_packages(pages))
+    assert read.rdd.getNumPartitions() > 1
+    got = {r.page_id: r for r in read.collect()}
     assert len(got) == len(rows)
     for page_id, _, html in rows:
         content, row = (html or "").encode(), got[page_id]
