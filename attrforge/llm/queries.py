@@ -31,10 +31,12 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what is left once every 400-byte string that occurs elsewhere is cut out."""
+    """Per document, the text that is left once every 400-byte string that occurs elsewhere is cut out.
+    Characters that a cut goes through are replaced by U+FFFD in it."""
     cut = remove_repeated_passages(documents(spark, data_dir), length=400)
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
-                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
