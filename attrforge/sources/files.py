@@ -12,6 +12,8 @@ the empty string.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,30 +131,26 @@ def convert_format(spark: SparkSession, df: DataFrame, fmt: str, path: str,
 # ------------------------------------------------------------- publication
 
 
+def next_version(spark: SparkSession, database: str, name: str) -> int:
+    """One more than the highest number among the tables ``name__v<number>``."""
+    found = [re.fullmatch(re.escape(name) + r"__v(\d+)", t.name) for t in spark.catalog.listTables(database)]
+    return max((int(m[1]) for m in found if m), default=0) + 1
+
+
 def publish_version(spark: SparkSession, df: DataFrame, database: str, name: str,
-                    drop_previous: bool = False, buckets: int | None = None,
-                    bucket_column: str | None = None) -> str:
+                    drop_previous: bool = False) -> str:
     """Write ``df`` as a new table version and repoint the view ``name`` at it.
 
     Readers of ``name`` see the previous version in full until the view is
     replaced, then the new one in full. The previous version is dropped only
-    when ``drop_previous`` is set. With ``buckets`` the version is bucketed by
-    ``bucket_column``, so later joins on that column do not move it. Returns
-    the new version's table name.
+    when ``drop_previous`` is set. Returns the new version's table name.
     """
-    existing = [t.name for t in spark.catalog.listTables(database)
-                if t.name.startswith(f"{name}__v")]
-    numbers = sorted(int(t.rsplit("__v", 1)[1]) for t in existing
-                     if t.rsplit("__v", 1)[1].isdigit())
-    version = (numbers[-1] + 1) if numbers else 1
+    version = next_version(spark, database, name)
     target = f"{database}.{name}__v{version}"
-    writer = df.write.format("parquet")
-    if buckets:
-        writer = writer.bucketBy(buckets, bucket_column)
-    writer.saveAsTable(target)
+    df.write.format("parquet").saveAsTable(target)
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {target}")
-    if drop_previous and numbers:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}__v{numbers[-1]}")
+    if drop_previous:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}__v{version - 1}")
     return target
 
 

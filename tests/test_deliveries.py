@@ -129,6 +129,7 @@ CASES = [
     ("resolve_latest_delivery", deliveries.resolve_latest_delivery),
     ("merge_deliveries_into_golden", deliveries.merge_deliveries_into_golden),
     ("golden_record_changes", deliveries.golden_record_changes),
+    ("backfill_daily_refreshes", deliveries.backfill_daily_refreshes),
     ("delivery_lateness", deliveries.delivery_lateness),
     ("sentinel_drift", deliveries.sentinel_drift),
 ]
