@@ -17,6 +17,9 @@ ColumnLike = Column | str
 SENTINEL_TEXTS = ("", "null", "value", "n/a", "unknown")
 SENTINEL_PREFIX = "value_"
 
+# The key under which sources file people without an address.
+NO_PERSON = "noemail@none.invalid"
+
 # Characters stripped from the ends of a key when grouping its spellings:
 # space, tab and no-break space.
 PAD_CHARS_RE = "[ \\t\\u00A0]"

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attrforge.functions.text import normalized_key, trim_spaces
+from attrforge.functions.text import is_sentinel, normalized_key, trim_spaces
 
 
 def _pairs(sources: Column) -> Column:
-    """All ``(a, b)`` with ``a < b`` from a sorted array of distinct sources."""
+    """All ``(a, b)`` with ``a < b`` from a sorted array without repeats."""
     n = F.size(sources)
     return F.flatten(F.transform(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
@@ -25,6 +25,51 @@ def _pairs(sources: Column) -> Column:
                                F.element_at(sources, j).alias("b")))))
 
 
+def attribute_agreement(long: DataFrame, placeholder_key: str) -> DataFrame:
+    """Per pair of attributes: keys that have both, keys whose two values are equal, and the share.
+
+    Each key has one value per attribute, the greatest in lower case; placeholder values and the
+    placeholder key are left out. A key's pairs are counted as they are made, before anything moves, so
+    what is shuffled is bounded by the pairs of attributes, not by the keys.
+    """
+    best = (long.where(F.col("email").isNotNull() & ~is_sentinel("entry"))
+            .groupBy(normalized_key("email").alias("email"), "attribute").agg(F.max(F.lower(trim_spaces("entry"))).alias("value"))
+            .where(F.col("email") != placeholder_key))
+    held = best.groupBy("email").agg(F.array_sort(F.collect_list(F.struct("attribute", "value"))).alias("held")).where("size(held) > 1")
+    pairs = (held.select(F.explode(_pairs(F.col("held"))).alias("p"))
+             .groupBy(F.col("p.a.attribute").alias("attribute_a"), F.col("p.b.attribute").alias("attribute_b"))
+             .agg(F.count("*").alias("shared_keys"), F.count_if(F.col("p.a.value") == F.col("p.b.value")).alias("equal_keys")))
+    return pairs.withColumn("agreement", F.col("equal_keys") / F.col("shared_keys"))
+
+
+def rank_by_gain(long: DataFrame, work_path: str) -> DataFrame:
+    """Order the sources by how many facts each adds to those ranked before it.
+
+    A fact is a normalized key and attribute with a usable entry. Facts are first counted by their set of
+    sources, and the rounds, one per source, run on those counts. Ties go to the smaller source. Returns
+    rank, sourceid, facts (all it covers), added and covered (the share of all facts so far).
+    """
+    spark = long.sparkSession
+    facts = (long.where(F.col("email").isNotNull() & F.col("sourceid").isNotNull() & ~is_sentinel("entry"))
+             .groupBy(normalized_key("email"), "attribute").agg(F.array_sort(F.collect_set("sourceid")).alias("sources")))
+    facts.groupBy("sources").agg(F.count("*").alias("n")).write.parquet(work_path)
+    left = spark.read.parquet(work_path)
+    total = left.agg(F.sum("n")).first()[0] or 0
+    facts_of, ranked, covered = None, [], 0
+    while facts_of is None or len(ranked) < len(facts_of):
+        adds = dict(left.select(F.explode("sources").alias("s"), "n").groupBy("s").agg(F.sum("n")).collect())
+        facts_of = adds if facts_of is None else facts_of
+        if not adds:
+            ranked += [(s, facts_of[s], 0, covered) for s in sorted(facts_of.keys() - {r[0] for r in ranked})]
+            break
+        best = min(adds, key=lambda s: (-adds[s], s))
+        covered += adds[best]
+        ranked.append((best, facts_of[best], adds[best], covered))
+        left = left.where(~F.array_contains("sources", best))
+    return spark.createDataFrame([(i, s, n, added, so_far / total) for i, (s, n, added, so_far) in enumerate(ranked, 1)],
+                                 "rank int, sourceid long, facts long, added long, covered double")
+
+
 def source_pairs(sources: DataFrame) -> DataFrame:
     """Every pair ``source_a < source_b`` of the distinct sources in ``sources``.
 

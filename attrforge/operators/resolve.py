@@ -74,8 +74,9 @@ def widen_map(golden: DataFrame, columns: dict[str, str], key: str = "email",
 
 def normalized_claims(long: DataFrame) -> DataFrame:
     """Key trim(lower(email)), value trim(entry); drops NULL keys and NULL/empty values."""
+    others = [c for c in long.columns if c not in ("attribute", "email", "entry")]
     return (long.select("attribute", normalized_key("email").alias("email"),
-                        trim_spaces("entry").alias("value"), "sourceid")
+                        trim_spaces("entry").alias("value"), *others)
             .where(F.col("email").isNotNull() & F.col("value").isNotNull()
                    & (F.col("value") != "")))
 

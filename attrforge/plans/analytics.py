@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrforge.functions.text import normalized_key
+from attrforge.functions.text import NO_PERSON, normalized_key
 from attrforge.operators import impute, overlap, sketches, truth
 from attrforge.plans import golden as g
 from attrforge.plans.family import family
@@ -46,6 +46,16 @@ def key_overlap_between_sources(spark: SparkSession, data_dir: str) -> DataFrame
     return overlap.key_overlap(family(spark, data_dir))
 
 
+def rank_sources_by_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources in the order of what each adds to the facts that better ones cover."""
+    return overlap.rank_by_gain(family(spark, data_dir), run_dir(spark, "covered_facts"))
+
+
+def redundant_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of attributes, how often they hold the same value for the same person."""
+    return overlap.attribute_agreement(family(spark, data_dir), NO_PERSON)
+
+
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coded attribute and source pair: shared keys and how often their values meet."""
     return overlap.source_agreement(coded_from_folder(spark, data_dir))

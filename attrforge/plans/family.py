@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrforge.functions.text import normalized_key
+from attrforge.functions.text import NO_PERSON, normalized_key
 from attrforge.operators import audit as audit_ops
 from attrforge.operators import profile as prof
 from attrforge.operators.resolve import (conflicts, consolidate, resolve_by_priority,
@@ -25,6 +25,7 @@ from attrforge.operators.resolve import (conflicts, consolidate, resolve_by_prio
 from attrforge.operators.shape import (MAX_COLUMN_NAME, NameCollision, conform_names,
                                        drop_null_columns, publishable_columns,
                                        widen_small_ints)
+from attrforge.operators.value_types import typed_values
 from attrforge.plans import golden as g
 from attrforge.sources import files
 from attrforge.sources.tables import (NARROW_ATTRIBUTES, RAW_SCHEMA, STACKED_TABLE,
@@ -35,7 +36,7 @@ from attrforge.workspace import run_database, run_dir
 
 FAMILY_TABLES = tuple(f"field_{a}" for a in NARROW_ATTRIBUTES) + (STACKED_TABLE,)
 DELIVERY_TABLES = ("deliveries", "delivery_lines")
-PLACEHOLDER_KEYS = ("noemail@none.invalid", " noemail@none.invalid ", "noemail@none.invalid ")
+PLACEHOLDER_KEYS = (NO_PERSON, f" {NO_PERSON} ", f"{NO_PERSON} ")
 SOURCE_RANKING = (1419, 1417, 1418)
 
 
@@ -108,28 +109,38 @@ def unique_column_names(spark: SparkSession, attributes: DataFrame) -> dict[str,
     return out
 
 
-def publish_wide(spark: SparkSession, golden_map: DataFrame, path: str,
-                 columns: dict[str, str] | None = None) -> DataFrame:
-    """Store the map-form golden table as one column per attribute.
+def publish_wide(golden_map: DataFrame, table: str, types: dict[str, str] | None = None) -> DataFrame:
+    """Publish the map-form golden table as ``table``, with one column per attribute.
 
-    ``columns`` maps attributes to column names; by default it is derived
-    from the map keys present in the table.
+    ``types`` maps attributes to the types of their columns; others are text. The columns are those of
+    all attributes in the maps.
     """
-    if columns is None:
-        attrs = golden_map.select(F.explode(F.map_keys("attributes")).alias("attribute"))
-        columns = unique_column_names(spark, attrs)
-    wide = widen_map(golden_map, dict(sorted(columns.items())))
-    wide.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    spark = golden_map.sparkSession
+    attrs = golden_map.select(F.explode(F.map_keys("attributes")).alias("attribute"))
+    columns = dict(sorted(unique_column_names(spark, attrs).items()))
+    wide = widen_map(golden_map, columns)
+    typed = {column: types[attr] for attr, column in columns.items() if types and types[attr] != "string"}
+    wide.select(*[F.col(c).cast(typed[c]).alias(c) if c in typed else c for c in wide.columns]) \
+        .write.format("parquet").saveAsTable(table)
+    return spark.table(table)
 
 
 def consolidate_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Golden record over the whole family; publishes the wide form, returns the map form."""
-    root = run_dir(spark, "consolidate_family")
-    golden = consolidate(family_long(family(spark, data_dir)))
-    golden.write.mode("overwrite").parquet(f"{root}/golden_map")
-    stored = spark.read.parquet(f"{root}/golden_map")
-    publish_wide(spark, stored, f"{root}/golden_wide")
+    """Golden record over the whole family: publishes tables golden_map and golden_wide, returns the first."""
+    db = run_database(spark, "consolidate_family")
+    consolidate(family_long(family(spark, data_dir))).write.format("parquet").saveAsTable(f"{db}.golden_map")
+    stored = spark.table(f"{db}.golden_map")
+    publish_wide(stored, f"{db}.golden_wide")
+    return stored
+
+
+def typed_family_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden record over the whole family, each attribute by its real type; also published as a wide table."""
+    db, path = run_database(spark, "typed_family"), run_dir(spark, "typed_family")
+    typed_values(family(spark, data_dir)).write.parquet(path)
+    stored = spark.read.parquet(path)
+    types = dict(stored.select("attribute", "type").distinct().collect())
+    publish_wide(consolidate(stored, value="value"), f"{db}.golden_typed", types)
     return stored
 
 

@@ -69,6 +69,16 @@ def unquote(field: Column) -> Column:
     return F.when(text == "", F.lit(None).cast("string")).otherwise(text)
 
 
+def _without_marks(lines: DataFrame) -> DataFrame:
+    """Lines with their text cleaned, their separator, and whether they are a header or blank."""
+    keep = [c for c in lines.columns if c != "first_line"]
+    first = clean_line(F.col("first_line"), F.lit(1))
+    cleaned = lines.select(*keep, clean_line(F.col("line"), F.col("line_no")).alias("_clean"), separator(first).alias("_sep"))
+    skipped = (F.col("_clean").isNull() | (F.col("_clean") == "")
+               | ((F.col("line_no") == 1) & is_header(F.col("_clean"), F.col("_sep"))))
+    return cleaned.select("*", skipped.alias("skipped"))
+
+
 def parse_lines(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
     """Parse lines of deliveries.
 
@@ -82,12 +92,7 @@ def parse_lines(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
     test, the split) is computed once per line in its own projection.
     """
     keep = [c for c in lines.columns if c != "first_line"]
-    first = clean_line(F.col("first_line"), F.lit(1))
-    step1 = lines.select(*keep, clean_line(F.col("line"), F.col("line_no")).alias("_clean"),
-                         separator(first).alias("_sep"))
-    skipped = (F.col("_clean").isNull() | (F.col("_clean") == "")
-               | ((F.col("line_no") == 1) & is_header(F.col("_clean"), F.col("_sep"))))
-    step2 = step1.select("*", skipped.alias("skipped"))
+    step2 = _without_marks(lines)
     if not keep_skipped:
         step2 = step2.where(~F.col("skipped"))
     line_re = _by_sep(F.col("_sep"), _line_re)
@@ -113,6 +118,22 @@ def parse_lines(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
         "reason")
 
 
+def _with_first_line(lines: DataFrame) -> DataFrame:
+    firsts = lines.where(F.col("line_no") == 1).select("delivery_id", F.col("line").alias("first_line"))
+    return lines.select("delivery_id", "line_no", "line").join(firsts, "delivery_id", "left").fillna("", "first_line")
+
+
+def line_keys(lines: DataFrame) -> DataFrame:
+    """Every delivered line as stored, with its first field as ``key``, however broken the rest is.
+
+    The key is NULL on headers, on blank lines and where the first field itself can't be read.
+    """
+    pattern = _by_sep(F.col("_sep"), lambda s: f"^({_field_re(s)})(?:{s}|\\z)")
+    first_field = F.call_function("regexp_extract", F.col("_clean"), pattern, F.lit(1))
+    return _without_marks(_with_first_line(lines)).select(
+        "delivery_id", "line_no", "line", F.when(~F.col("skipped"), unquote(first_field)).alias("key"))
+
+
 def validate_lines(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line of every delivery, parsed: one row per non-header, non-blank line.
 
@@ -120,11 +141,7 @@ def validate_lines(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     delivery id, the key both sides are already shuffled on, so the lines
     move once.
     """
-    firsts = lines.where(F.col("line_no") == 1).select("delivery_id", F.col("line").alias("first_line"))
-    meta = deliveries.select("delivery_id", "attribute").join(firsts, "delivery_id", "left")
-    joined = lines.join(meta, "delivery_id").select(
-        "delivery_id", "line_no", "line", F.coalesce("first_line", F.lit("")).alias("first_line"),
-        "attribute")
+    joined = _with_first_line(lines).join(deliveries.select("delivery_id", "attribute"), "delivery_id")
     parsed = parse_lines(joined)
     return parsed.select("delivery_id", "line_no", "attribute", "email", "entry",
                          F.col("sourceid_parsed").alias("sourceid"), "reason", "line")

@@ -2,8 +2,10 @@
 
 import pytest
 
+from attrforge.operators import overlap
 from attrforge.plans import analytics, family
 from attrforge.sqlfiles import load_sql
+from attrforge.workspace import run_dir
 from compare import assert_same
 
 CASES = [
@@ -39,6 +41,8 @@ CASES = [
     ("publish_versioned_table", family.publish_versioned_table),
     ("impute_gender_from_firstname", analytics.impute_gender_from_firstname),
     ("source_conflict_rate", analytics.source_conflict_rate),
+    ("typed_family_record", family.typed_family_record),
+    ("redundant_attributes", analytics.redundant_attributes),
 ]
 
 
@@ -57,8 +61,8 @@ def test_wide_publication_keeps_colliding_names_apart(spark):
     rows = [("a@x.test", {"Age Band": "1", long_a: "2"}), ("b@x.test", {long_b: "3"}),
             (None, {})]
     golden_map = spark.createDataFrame(rows, "email string, attributes map<string,string>")
-    from attrforge.workspace import run_dir
-    wide = family.publish_wide(spark, golden_map, run_dir(spark, "wide_test"))
+    from attrforge.workspace import run_database
+    wide = family.publish_wide(golden_map, f"{run_database(spark, 'wide_test')}.wide")
     cols = wide.columns[1:]
     assert len(cols) == 3 and len(set(cols)) == 3
     assert all(len(c) <= 128 and c == c.lower() for c in cols)
@@ -95,3 +99,42 @@ def test_discovery_skips_tables_without_needed_columns(spark, sf001):
     expected = family.family(spark, sf001)
     assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
     assert "broken" not in {r.attribute for r in found.select("attribute").distinct().collect()}
+
+
+def test_values_are_compared_by_the_type_of_their_attribute(spark):
+    # Made-up observations; each attribute holds values that a wrong type would order otherwise.
+    from attrforge.workspace import run_database
+    values = {"flag": ["Y", "no", "1", "unknown"], "day": ["2019-03-25", "04/01/2018", "20200102"], "count": ["-5", "100", "20"],
+              "no_day": ["20190230", "7"], "zeros": ["007", "08"], "mixed": ["1", "true", "2"]}
+    rows = spark.createDataFrame([(a, " A@x.test", f" {v} ", 1) for a, vs in values.items() for v in vs]
+                                 + [("flag", "b@x.test", "N", 1), ("flag", None, "maybe", 1)],
+                                 "attribute string, email string, entry string, sourceid long")
+    typed = family.typed_values(rows)
+    assert {(r.email, r.attribute, r.type, r.value) for r in typed.collect()} == {
+        ("a@x.test", "flag", "boolean", "true"), ("a@x.test", "day", "date", "2020-01-02"), ("a@x.test", "count", "bigint", "100"),
+        ("a@x.test", "no_day", "bigint", "20190230"), ("a@x.test", "zeros", "string", "08"), ("a@x.test", "mixed", "string", "true"),
+        ("b@x.test", "flag", "boolean", "false")}
+    types = dict(typed.select("attribute", "type").distinct().collect())
+    wide = family.publish_wide(family.consolidate(typed, value="value"), f"{run_database(spark, 'typed_test')}.wide", types)
+    assert dict(wide.dtypes) == {"email": "string", "flag": "boolean", "day": "date", "count": "bigint", "no_day": "bigint",
+                                 "zeros": "string", "mixed": "string"}
+    assert wide.where("email = 'b@x.test'").first().asDict() == {**dict.fromkeys(values), "email": "b@x.test", "flag": False}
+
+
+def test_sources_are_ranked_by_what_they_add(spark, sf001):
+    # A plain greedy search over the sets of facts of each source.
+    from collections import defaultdict
+    rows = family.family(spark, sf001).where("email IS NOT NULL AND sourceid IS NOT NULL").collect()
+    facts = defaultdict(set)
+    for r in rows:
+        text = (r.entry or "").strip(" ").lower()
+        if text not in ("", "null", "value", "n/a", "unknown") and not text.startswith("value_"):
+            facts[r.sourceid].add((r.email.lower().strip(" "), r.attribute))
+    known, expected, total = set(), [], len(set().union(*facts.values()))
+    for rank in range(1, len(facts) + 1):
+        best = min(facts.keys() - {e[1] for e in expected}, key=lambda s: (-len(facts[s] - known), s))
+        added = len(facts[best] - known)
+        known |= facts[best]
+        expected.append((rank, best, len(facts[best]), added, len(known) / total))
+    assert sorted(map(tuple, analytics.rank_sources_by_gain(spark, sf001).collect())) == expected
+    assert overlap.rank_by_gain(family.family(spark, sf001).limit(0), run_dir(spark, "no_facts")).collect() == []
