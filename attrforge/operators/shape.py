@@ -29,9 +29,9 @@ def widen_small_ints(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def conform_name(c):
-    """Lower-case, replace characters outside [a-z0-9_] by '_', cut to 128 characters."""
-    return F.substring(F.regexp_replace(F.lower(c), "[^a-z0-9_]", "_"), 1, MAX_COLUMN_NAME)
+def conform_name(c, longest: int = MAX_COLUMN_NAME):
+    """Lower-case, replace characters outside [a-z0-9_] by '_', cut to ``longest`` characters."""
+    return F.substring(F.regexp_replace(F.lower(c), "[^a-z0-9_]", "_"), 1, longest)
 
 
 def conform_names(names: DataFrame, column: str = "attribute") -> DataFrame:

@@ -32,7 +32,7 @@ from attrforge.sources.tables import (NARROW_ATTRIBUTES, RAW_SCHEMA, STACKED_TAB
                                       describe_tables, discover_family, export_manifest,
                                       family_from_folder, family_tables, read_manifest, read_raw,
                                       read_table, register_parquet_tables)
-from attrforge.workspace import run_database, run_dir
+from attrforge.workspace import run_database, run_dir, table_path
 
 FAMILY_TABLES = tuple(f"field_{a}" for a in NARROW_ATTRIBUTES) + (STACKED_TABLE,)
 DELIVERY_TABLES = ("deliveries", "delivery_lines")
@@ -45,10 +45,10 @@ def family(spark: SparkSession, data_dir: str) -> DataFrame:
     return family_from_folder(spark, data_dir)
 
 
-def _register(spark: SparkSession, data_dir: str, tables) -> str:
+def register_family(spark: SparkSession, data_dir: str, also: tuple[str, ...] = ()) -> str:
+    """Register the family tables of a data folder, and others by name, in a new database."""
     db = run_database(spark, "catalog")
-    d = data_dir.rstrip("/")
-    register_parquet_tables(spark, db, {t: f"{d}/{t}.parquet" for t in tables})
+    register_parquet_tables(spark, db, {t: table_path(data_dir, t) for t in (*family_tables(spark, data_dir), *also)})
     return db
 
 
@@ -57,14 +57,12 @@ def _register(spark: SparkSession, data_dir: str, tables) -> str:
 
 def discover_field_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register all tables in one database, then read the family found by name."""
-    db = _register(spark, data_dir, (*family_tables(spark, data_dir), *DELIVERY_TABLES))
-    return discover_family(spark, db)
+    return discover_family(spark, register_family(spark, data_dir, DELIVERY_TABLES))
 
 
 def describe_field_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the family tables, then list their columns and types as a table."""
-    db = _register(spark, data_dir, family_tables(spark, data_dir))
-    return describe_tables(spark, db)
+    return describe_tables(spark, register_family(spark, data_dir))
 
 
 def metadata_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

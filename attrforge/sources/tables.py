@@ -5,11 +5,9 @@ one per attribute, plus optional long tables that already carry an
 ``attribute`` column. Everything downstream works on one long frame
 ``(attribute, email, entry, sourceid)``.
 
-Narrow tables that share a format and schema are read in a single multi-path
-scan; the attribute comes from the file each row was read from, looked up in a
-small table of locations joined by broadcast (its size is the number of member
-tables, not the data). Hundreds of members therefore plan as one scan instead
-of a union of hundreds of scans.
+The narrow tables of a folder are read in one scan, however many there are, and
+the attribute comes from the name of the file that each row was read from.
+Tables found in a catalog can lie anywhere and are stacked one by one.
 """
 
 from __future__ import annotations
@@ -22,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attrforge.workspace import table_path
+
 RAW_SCHEMA = T.StructType([
     T.StructField("email", T.StringType()),
     T.StructField("entry", T.StringType()),
@@ -96,16 +96,18 @@ def family_from_folder(spark: SparkSession, data_dir: str,
     Without ``attributes`` every such table counts, however many there are;
     ``stacked`` is the table that holds many attributes, if there is one.
     """
-    d = data_dir.rstrip("/")
     if attributes is None:
         found = family_tables(spark, data_dir)
         attributes = [t[len(FAMILY_PREFIX):] for t in found if t != stacked]
         stacked = stacked if stacked in found else None
-    frame = scan_narrow_tables(
-        spark, {a: f"{d}/{FAMILY_PREFIX}{a}.parquet" for a in attributes})
+    parts = []
+    if paths := [table_path(data_dir, f"{FAMILY_PREFIX}{a}") for a in attributes]:
+        name = F.substring_index(F.substring_index("_metadata.file_path", f"/{FAMILY_PREFIX}", -1), ".parquet", 1)
+        name = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+        parts.append(spark.read.schema(RAW_SCHEMA).parquet(*paths).select(name.alias("attribute"), "email", "entry", "sourceid"))
     if stacked:
-        frame = frame.unionByName(read_stacked(spark, f"{d}/{stacked}.parquet"))
-    return frame
+        parts.append(read_stacked(spark, table_path(data_dir, stacked)))
+    return union_all(parts) if parts else spark.createDataFrame([], LONG_SCHEMA)
 
 
 def coded_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +152,14 @@ def describe_tables(spark: SparkSession, database: str,
         rows, "table_name string, position int, column_name string, data_type string")
 
 
+def narrow_attributes(spark: SparkSession, database: str, pattern: str = FAMILY_PREFIX + "*") -> list[str]:
+    """Attributes that have a table of their own in ``database``, with or without rows."""
+    columns = {name: {c.name for c in spark.catalog.listColumns(f"{database}.{name}")}
+               for name in list_family_tables(spark, database, pattern)}
+    return [name[len(pattern.split("*", 1)[0]):] for name, found in columns.items()
+            if {"email", "entry", "sourceid"} <= found and "attribute" not in found]
+
+
 def discover_family(spark: SparkSession, database: str,
                     pattern: str = FAMILY_PREFIX + "*",
                     key: str = "email", value: str = "entry",
