@@ -70,15 +70,15 @@ def test_freshness_by_hand(spark, feeds):
 
 
 def test_a_final_line_break_is_part_of_the_text(spark):
-    from attrforge.functions.text import EMAIL_SHAPE_RE
+    from attrforge.functions.text import is_well_formed_email
     from attrforge.sources.deliveries import validate_lines
 
     shaped = spark.createDataFrame([("a@b.test\n",), ("a@b.test",)], "k string")
-    assert [r[0] for r in shaped.select(shaped.k.rlike(EMAIL_SHAPE_RE)).collect()].count(True) >= 1
+    assert shaped.select("k", normalized_key("k").alias("key")).where("k != key").count() == 0
+    assert sorted(r[0] for r in shaped.select(is_well_formed_email("k")).collect()) == [False, True]
     log = spark.createDataFrame([(1, "f.csv", "age", 7, None, None)],
                                 "delivery_id long, file_name string, attribute string, sourceid long, "
                                 "created_at timestamp, received_at timestamp")
     lines = spark.createDataFrame([(1, 1, "a@b.test,5,7"), (1, 2, "a@b.test,5\r\r")], "delivery_id long, line_no int, line string")
     entries = {r.line_no: r.entry for r in validate_lines(log, lines).collect()}
     assert entries[2] != "5"
-    assert shaped.select(normalized_key("k")).count() == 2
