@@ -2,7 +2,7 @@
 
 Pieces are dealt at random to groups that one task packs: best fit first, longest piece
 first, then a local search over the sequences that still have room. It moves a piece, or
-exchanges one piece against one or two shorter ones, whenever that makes the fuller sequence
+exchanges one piece against one or two others, whenever that makes the fuller sequence
 fuller still; the sum of squared fills grows with each step until sequences run empty.
 The few sequences left half full in each group are packed again together.
 """
@@ -48,64 +48,115 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(source: np.ndarray, room: np.ndarray, sizes: np.ndarray) -> tuple[float, int, tuple[int, ...]] | None:
-    """The best exchange that moves length out of a bin.
+class _Stock:
+    """Items that lie in bins emptier than the one being filled, by length."""
 
-    ``source`` holds the lengths in the bin to empty, ``sizes`` the lengths elsewhere and
-    ``room`` the room in their bins. Returns the gain, the place in ``sizes`` (-1: none is
-    taken back) and the places in ``source`` that leave.
+    def __init__(self, bins: list[list[int]], sizes: list[int]):
+        self._sizes, self._items = sizes, defaultdict(list)
+        self.bin_of, self._count, self._present = {}, defaultdict(int), 0
+        for number, items in enumerate(bins):
+            for item in items:
+                self.put(item, number)
+
+    def put(self, item: int, number: int) -> None:
+        size = self._sizes[item]
+        self.bin_of[item] = number
+        self._items[size].append(item)
+        self._count[size] += 1
+        self._present |= 1 << size
+
+    def take(self, size: int) -> int:
+        """One item of a length; items that were dropped meanwhile are passed over."""
+        item = self._items[size].pop()
+        while item not in self.bin_of:
+            item = self._items[size].pop()
+        self.drop(item)
+        return item
+
+    def drop(self, item: int) -> None:
+        size = self._sizes[item]
+        self._count[size] -= 1
+        if not self._count[size]:
+            self._present ^= 1 << size
+        self.left = self.bin_of.pop(item)
+
+    def longest(self, most: int) -> int:
+        """The greatest length up to ``most`` that is in stock, 0 if there is none."""
+        return max(0, (self._present & ((2 << most) - 1)).bit_length() - 1)
+
+    def has(self, one: int, other: int) -> bool:
+        return one != other or self._count[one] > 1
+
+
+def _exchanges(own: list[int], room: int, stock: _Stock):
+    """Ways to fill a bin further: lengths that leave it and lengths that come in from the stock.
+
+    What leaves always fits where the first of those that come in was.
     """
-    best = None
-    pairs = [(i,) for i in range(len(source))]
-    pairs += [(i, j) for i in range(len(source)) for j in range(i)][:64]
-    for leave in pairs:
-        gain = source[list(leave)].sum() - sizes
-        gain = np.where((gain > 0) & (gain <= room), gain, 0)
-        at = int(gain.argmax())
-        if gain[at] and (best is None or gain[at] > best[0]):
-            best = (int(gain[at]), at, leave)
-    return best
-
-
-def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int, steps: int = 2000) -> list[list[int]]:
-    """Empty the emptiest bins into the room of the others; stops at the fewest possible bins."""
-    fewest = -(-int(lengths.sum()) // capacity)
-    fill = np.array([lengths[b].sum() for b in bins], np.int64)
-    closed = [b for b, f in zip(bins, fill, strict=True) if f == capacity]
-    under = [list(b) for b, f in zip(bins, fill, strict=True) if f < capacity]
-    while steps and under and len(closed) + len(under) > fewest:
-        under.sort(key=lambda b: int(lengths[b].sum()))
-        source, others = under[0], under[1:]
-        if not others:
-            break
-        room = np.array([capacity - lengths[b].sum() for b in others])
-        item = np.array([i for b in others for i in b] + [-1] * len(others))
-        of = np.array([k for k, b in enumerate(others) for _ in b] + list(range(len(others))))
-        size = np.where(item >= 0, lengths[item], 0)
-        while source and steps:
-            steps -= 1
-            found = _exchange(lengths[source], room[of], size)
-            if not found:
+    yield (), (stock.longest(room),)
+    for a in own:
+        yield (a,), (stock.longest(a + room),)
+    for i, a in enumerate(own):
+        for b in own[i:]:
+            if b != a or own.count(a) > 1:
+                yield (a, b), (stock.longest(a + b + room),)
+    for a in own:
+        first = stock.longest(a + room)
+        while first > a:
+            second = stock.longest(a + room - first)
+            if second and stock.has(first, second):
+                yield (a,), (first, second)
+            first = stock.longest(first - 1)
+
+
+def _fill_up(bins: list[list[int]], sizes: list[int], capacity: int) -> bool:
+    """Fill each bin, the fullest first, from emptier ones. True if anything moved."""
+    bins.sort(key=lambda b: -sum(sizes[i] for i in b))
+    stock, moved = _Stock(bins, sizes), False
+    for number, items in enumerate(bins):
+        for item in items:
+            stock.drop(item)
+        room = capacity - sum(sizes[i] for i in items)
+        while room:
+            gain, leave, come = 0, (), ()
+            own = sorted(sizes[i] for i in items)
+            own = [size for k, size in enumerate(own) if own[max(0, k - 2):k] != [size, size]]  # two of a length will do
+            for out, into in _exchanges(own, room, stock):
+                if into[0] and sum(into) - sum(out) > gain:
+                    gain, leave, come = sum(into) - sum(out), out, into
+                    if gain == room:
+                        break
+            if not gain:
                 break
-            gain, at, leave = found
-            target = int(of[at])
-            moved = [source[i] for i in leave]
-            source[:] = [x for x in source if x not in moved]
-            if item[at] >= 0:
-                others[target].remove(int(item[at]))
-                source.append(int(item[at]))
-                item[at], size[at] = moved[0], lengths[moved[0]]
-                moved_rest = moved[1:]
-            else:
-                moved_rest = moved
-            others[target].extend(moved)
-            for extra in moved_rest:
-                item, of, size = np.append(item, extra), np.append(of, target), np.append(size, lengths[extra])
-            room[target] -= gain
-        if source:
-            break
-        under = others
-    return closed + [b for b in under if b]
+            taken = []
+            for size in come:
+                taken.append(item := stock.take(size))
+                bins[stock.left].remove(item)
+                place = stock.left if len(taken) == 1 else place
+            for size in leave:
+                item = next(i for i in items if sizes[i] == size)
+                items.remove(item)
+                bins[place].append(item)
+                stock.put(item, place)
+            items += taken
+            room, moved = room - gain, True
+    bins[:] = [items for items in bins if items]
+    return moved
+
+
+def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
+    """Exchange items between bins with room as long as that makes fuller ones fuller still.
+
+    Each exchange raises the sum of squared fills, and bins run empty on the way. The search ends when
+    no exchange is left or the bins are as few as their contents allow.
+    """
+    fewest, sizes = -(-int(lengths.sum()) // capacity), lengths.tolist()
+    full = [b for b in bins if sum(sizes[i] for i in b) == capacity]
+    under = [list(b) for b in bins if sum(sizes[i] for i in b) < capacity]
+    while len(full) + len(under) > fewest and _fill_up(under, sizes, capacity):
+        full += [b for b in under if sum(sizes[i] for i in b) == capacity]
+        under = [b for b in under if sum(sizes[i] for i in b) < capacity]
+    return full + under
 
 
 def _pack(capacity: int, round_no: int, last: bool):
@@ -141,7 +192,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         last = groups == 1 or round_no == ROUNDS - 1
         schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.select(columns).schema),
                             "sequence_id long, offset long, done boolean"])
-        result = stored(rest.select(*columns, F.pmod(F.xxhash64(*columns), F.lit(groups)).alias("group"))
+        result = stored(rest.select(*columns, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("group"))
                         .groupBy("group").applyInArrow(_pack(capacity, round_no, last), schema), "packed")
         packed.append(result.where("done").drop("done"))
         if last:

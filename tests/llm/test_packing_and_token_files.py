@@ -41,6 +41,16 @@ def test_random_packings_are_whole_and_never_worse():
         assert all(lengths[b].sum() <= 60 for b in bins) and len(bins) <= len(first)
 
 
+def test_search_saves_many_sequences_where_best_fit_leaves_gaps():
+    draw = np.random.default_rng(7)
+    two = draw.integers(1000, 1700, (2, 1500))
+    lengths = np.concatenate([*two, 4096 - two.sum(0)])  # fill 1500 sequences exactly
+    first = best_fit(lengths, 4096)
+    bins = local_search(first, lengths, 4096)
+    assert sorted(i for b in bins for i in b) == list(range(4500)) and all(lengths[b].sum() <= 4096 for b in bins)
+    assert len(first) > 1620 and len(bins) < 1560
+
+
 def test_documents_fill_sequences_without_gaps(documents, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_ROWS", 5)
     plain = Tokenizer.from_file(PATH)
