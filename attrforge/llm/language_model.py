@@ -1,8 +1,8 @@
-"""A bidirectional gated recurrent network that names the language of each byte of a word.
+"""A bidirectional gated recurrent network that names the language of each byte of a text.
 
-It is trained here, in numpy, by backpropagation through time. Words of one length form a
-batch, so no step is padded. Both directions start afresh at each word: the probabilities at
-a byte depend on its word alone, and equal words need to be scored once only.
+It is trained here, in numpy, by backpropagation through time. Texts are read in stretches of
+``STRETCH`` bytes, a row of a matrix each, so the network sees words in their company and needs no
+spaces between them. Zeros fill up the last stretch of a text and count for nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LONGEST = 24
+STRETCH = 64
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -31,7 +31,7 @@ class LanguageModel:
     weights: dict[str, np.ndarray]
 
     def _run(self, way: str, words: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """States at each byte (byte, word, unit), reading ``words`` (word, byte) left to right."""
+        """States at each byte (byte, stretch, unit), reading ``words`` (stretch, byte) left to right."""
         table, recur = self.weights[f"{way}_table"], self.weights[f"{way}_recur"]
         size = recur.shape[0]
         state = np.zeros((len(words), size), np.float32)
@@ -47,9 +47,9 @@ class LanguageModel:
         return states
 
     def probabilities(self, words: np.ndarray) -> np.ndarray:
-        """Language probabilities at each byte (byte, word, language)."""
+        """Language probabilities at each byte (byte, stretch, language), none where a stretch is filled up."""
         both = np.concatenate([self._run("f", words), self._run("b", words[:, ::-1])[::-1]], axis=2)
-        return _softmax(both @ self.weights["out"] + self.weights["bias"])
+        return _softmax(both @ self.weights["out"] + self.weights["bias"]) * (words != 0).T[:, :, None]
 
     def gradients(self, words: np.ndarray, language: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss over all bytes and its gradients, by backpropagation through time."""
@@ -57,10 +57,11 @@ class LanguageModel:
         both = np.concatenate([self._run("f", words, kept["f"]), self._run("b", words[:, ::-1], kept["b"])[::-1]], axis=2)
         found = _softmax(both @ self.weights["out"] + self.weights["bias"])
         rows = np.arange(len(words))
-        loss = -np.log(found[:, rows, language] + 1e-9).mean()
+        real = (words != 0).T
+        loss = -np.log(found[:, rows, language] + 1e-9)[real].mean()
         error = found
         error[:, rows, language] -= 1
-        error /= words.size
+        error *= real[:, :, None] / np.float32(real.sum())
         size = both.shape[2] // 2
         out = {"out": np.einsum("tnh,tnl->hl", both, error), "bias": error.sum((0, 1))}
         back = error @ self.weights["out"].T
@@ -91,23 +92,19 @@ def new_model(languages: list[str], units: int = 16, seed: int = 7) -> LanguageM
                                                "bias": np.zeros(len(languages), np.float32)})
 
 
-def train(languages: list[str], samples: list[tuple[np.ndarray, np.ndarray]], steps: int = 700, batch: int = 512,
-          rate: float = 0.01, seed: int = 7) -> LanguageModel:
-    """Fit a model to words: per length, the words (word, byte) and their language numbers.
+def train(languages: list[str], stretches: np.ndarray, language: np.ndarray, steps: int = 240, batch: int = 160,
+          rate: float = 0.02, seed: int = 7) -> LanguageModel:
+    """Fit a model to stretches of text (stretch, byte) and the numbers of their languages.
 
-    Words are drawn so that every language counts the same, however few words it has.
+    They are drawn so that every language counts the same, however little text it has.
     """
     model, draw = new_model(languages, seed=seed), np.random.default_rng(seed)
-    known = sum(w.shape[1] * np.bincount(language, minlength=len(languages)) for w, language in samples)
-    reach = [np.cumsum(1 / known[language]) for _, language in samples]
-    weight = np.array([w.shape[1] * r[-1] for (w, _), r in zip(samples, reach, strict=True)])
+    reach = np.cumsum(1 / np.bincount(language)[language])
     mean = {k: np.zeros_like(v) for k, v in model.weights.items()}
     square = {k: np.zeros_like(v) for k, v in model.weights.items()}
     for step in range(1, steps + 1):
-        length = draw.choice(len(samples), p=weight / weight.sum())
-        words, language = samples[length]
-        rows = np.minimum(np.searchsorted(reach[length], draw.random(batch) * reach[length][-1], "right"), len(words) - 1)
-        _, gradients = model.gradients(words[rows], language[rows])
+        rows = np.minimum(np.searchsorted(reach, draw.random(batch) * reach[-1], "right"), len(stretches) - 1)
+        _, gradients = model.gradients(stretches[rows], language[rows])
         now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
         for k, g in gradients.items():
             mean[k] += 0.1 * (g - mean[k])

@@ -2,7 +2,7 @@
 
 Every stage takes what the one before it kept, does its whole work and returns a table. All but
 the last return the columns of the documents table, so stages can be run, replaced or repeated
-on their own. ``run`` stores each result in the shared checkpoint folder before the next begins.
+on their own. Repeated rows are exact copies like any others, and an empty table stays empty. ``run`` stores each result in the shared checkpoint folder before the next begins.
 """
 
 from __future__ import annotations
@@ -39,9 +39,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, also where a doc_id is null or repeated."""
-    numbered = stored(docs.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
-    dropped = near_copies(numbered, row="row_no").where("not kept").select("row_no")
-    return numbered.join(dropped, "row_no", "left_anti").select(docs.columns)
+    row = "row_no"
+    while row in docs.columns:
+        row += "_"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    dropped = near_copies(numbered, row=row).where("not kept").select(row)
+    return numbered.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

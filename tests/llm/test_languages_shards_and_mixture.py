@@ -37,12 +37,22 @@ def test_held_out_texts_are_named(documents):
     model = learn_languages(docs.where("doc_id < 60"))
     rows = identify_languages(docs, model).collect()
     assert np.mean([r.lang_pred == r.doc.lang for r in rows if r.doc.doc_id >= 60]) >= 0.95
-    odd = identify_languages(documents([(1, None), (2, ""), (3, "12 !?"), (4, "bado " * 9000)]), model).collect()
+    odd = identify_languages(documents([(1, None), (2, ""), (3, "12 !? ½²"), (4, "bado " * 9000)]), model).collect()
     assert [(r.lang_pred, 0 <= r.score <= 1) for r in odd] == [("und", True)] * 3 + [("xx", True)]
     assert learn_languages(documents([(1, "text")])) is None
     assert identify_languages(documents([(1, "text")]), None).first().lang_pred == "und"
 
 
+def test_languages_without_spaces_are_told_apart_by_what_follows_what(documents):
+    # Two made-up languages of the same syllables, in another order and without any space.
+    draw = random.Random(6)
+    speak = lambda parts: "".join(draw.choices(parts, k=90))
+    kinds = {"xx": ["東京山", "水火木"], "yy": ["京東水", "山木火"]}
+    docs = documents([(i, speak(kinds[lang]), lang, None, None) for i, lang in enumerate(["xx", "yy"] * 40)])
+    rows = identify_languages(docs, learn_languages(docs.where("doc_id < 60"))).collect()
+    assert np.mean([r.lang_pred == r.doc.lang for r in rows if r.doc.doc_id >= 60]) >= 0.95
+
+
 def test_rare_languages_are_learnt_beside_many_copies(documents):
     # Two made-up languages; most rows are copies of a few texts in the first.
     draw = random.Random(5)

@@ -28,3 +28,10 @@ def test_texts_with_letters_stay_when_no_language_is_labelled(spark, documents):
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 2, 3, None}
+
+
+def test_stages_take_empty_tables_and_columns_of_any_name(spark, documents):
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, documents([]), "").collect() == []
+    docs = documents([(1, "some words"), (2, "other words"), (3, "other words")]).selectExpr("*", "doc_id * 10 AS row_no")
+    assert sorted((r.doc_id, r.row_no) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [(1, 10), (2, 20)]
