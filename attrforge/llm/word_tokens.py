@@ -4,7 +4,7 @@ Two kinds of byte-pair encodings are known: those that end each word with a mark
 and drop white space, and byte-level ones, where a space belongs to the word after it. Both first cut
 a text where letters, digits, marks and spaces meet, and no token crosses such a cut. So texts are cut
 here at those of the places that can be told from two or three bytes, and the ids of a text are those
-of its pieces in a row. Pieces repeat a lot: a worker keeps the ids of those it has met,
+of its pieces in a row. Pieces repeat a lot: a task keeps the ids of those it has met,
 ``MAX_PIECES`` at most, and has the tokenizer encode all new ones of a batch as one text.
 """
 
@@ -90,9 +90,10 @@ class PieceTokenizer:
         self._sizes = np.zeros(max(tokens.values()) + 1, np.int64)
         self._sizes[list(tokens.values())] = [len(t.removesuffix(word_end) if word_end else t) for t in tokens]
         self._drops_spaces, self._line_end = bool(word_end), self._ids(b"\n")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all pieces met so far."""
         self._numbers = _Numbers()
         self._found, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -118,7 +119,7 @@ class PieceTokenizer:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, ``end_id`` after each, and the n + 1 offsets."""
         if len(self._numbers) > MAX_PIECES:
-            self._forget()
+            self.forget()
         data, offsets = text_bytes(texts)
         cut = cut_pieces(data, offsets)
         for special in self._special:
@@ -157,3 +158,5 @@ def encoded(batches, path: str, end_id: int, column: str = "text") -> Iterator[t
             part = batch.slice(start, end - start)
             yield part, *tokenizer.encode(part[column], end_id)
             start = end
+    # The worker lives on, and tasks of other kinds need its memory.
+    tokenizer.forget()
