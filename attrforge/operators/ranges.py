@@ -19,6 +19,10 @@ def cents(number: Column) -> Column:
     return (plain * F.when(F.lower(number).endswith("k"), 100_000).otherwise(100)).cast("bigint")
 
 
+def amount(in_cents: Column) -> Column:
+    return (in_cents.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+
+
 def stated_ranges(observations: DataFrame) -> DataFrame:
     """The distinct ranges (low and high, in cents) that each source states for each normalized key."""
     part = [F.regexp_extract("text", AMOUNTS, i) for i in range(4)]
@@ -53,7 +57,6 @@ def best_supported_range(observations: DataFrame) -> DataFrame:
     best = (ends.select("email", "source", F.struct(
                 F.sum("change").over(line).alias("support"), "place", F.lead("place").over(line).alias("next")).alias("at"))
             .groupBy("email").agg(F.max("at").alias("at"), F.sum("source").alias("sources")))
-    amount = lambda c: (c.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
     high = F.expr("(at.next - 1) div 2")
     return best.select("email", amount(F.expr("at.place div 2")).alias("low"),
                        F.when(high < OPEN, amount(high)).alias("high"), "at.support", "sources")
