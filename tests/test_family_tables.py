@@ -9,6 +9,7 @@ from attrforge.functions.text import normalized_key
 from attrforge.plans import analytics, deliveries, family
 from attrforge.sources.files import store_partitioned
 from attrforge.sources.tables import LONG_COLUMNS, family_tables
+from attrforge.workspace import run_database
 
 UTC = dt.timezone.utc
 ROWS = [("A@x.test", "1", 7), ("b@x.test", "2", 8)]
@@ -82,3 +83,11 @@ def test_a_final_line_break_is_part_of_the_text(spark):
     lines = spark.createDataFrame([(1, 1, "a@b.test,5,7"), (1, 2, "a@b.test,5\r\r")], "delivery_id long, line_no int, line string")
     entries = {r.line_no: r.entry for r in validate_lines(log, lines).collect()}
     assert entries[2] != "5"
+
+
+def test_the_attribute_loop_stores_every_value_once(spark, tmp_path):
+    # Made-up people, enough for several tasks.
+    rows = spark.range(400).selectExpr("concat('a', id % 3) AS attribute", "concat('p', id, '@x.test') AS email", "'1' AS entry", "id AS sourceid")
+    grown = family.grow_by_attribute(spark, rows.repartition(7), run_database(spark, "loop_files"), "golden", str(tmp_path))
+    assert grown.count() == 400
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
