@@ -10,8 +10,11 @@ entry per attribute, are entries gathered per key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,11 +65,40 @@ def conditional_max(long: DataFrame, attributes: Sequence[str], key: str = "emai
     return wide
 
 
+COLUMN_TYPES = {"string": pa.string(), "boolean": pa.bool_(), "date": pa.date32(), "bigint": pa.int64()}
+
+
 def widen_map(golden: DataFrame, columns: dict[str, str], key: str = "email",
-              attributes: str = "attributes") -> DataFrame:
-    """Project a map column into one column per attribute: ``{attribute: column}``."""
-    return golden.select(key, *[F.col(attributes).getItem(a).alias(c)
-                                for a, c in columns.items()])
+              attributes: str = "attributes", types: dict[str, str] | None = None) -> DataFrame:
+    """Spread a map column over one column per attribute: ``{attribute: column}``.
+
+    ``types`` gives attributes another type than text, one of ``COLUMN_TYPES``.
+    Each map entry is put in its column directly. Asking every row's map for every attribute would
+    cost hundreds of searches a row, nearly all in vain.
+    """
+    names = pa.array(list(columns), pa.string())
+    kinds = [(types or {}).get(a, "string") for a in columns]
+    schema = ", ".join(f"`{c}` {kind}" for c, kind in zip([key, *columns.values()], ["string", *kinds]))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, maps = batch.columns
+            offsets = maps.offsets.to_numpy()
+            rows = np.repeat(np.arange(len(maps)), np.diff(offsets))
+            entries = slice(offsets[0], offsets[-1])
+            column = pc.fill_null(pc.index_in(maps.keys[entries].cast(pa.string()), names), -1).to_numpy()
+            order = np.argsort(column, kind="stable")
+            ends = np.searchsorted(column[order], np.arange(len(names) + 1))
+            values, rows = maps.items[entries].cast(pa.string()).take(pa.array(order)), rows[order]
+            empty = {kind: pa.nulls(len(maps), arrow) for kind, arrow in COLUMN_TYPES.items()}
+            wide = [keys]
+            for kind, start, end in zip(kinds, ends[:-1], ends[1:]):
+                place = np.full(len(maps), -1)
+                place[rows[start:end]] = np.arange(start, end)
+                wide.append(values.take(pa.array(place, mask=place < 0)).cast(COLUMN_TYPES[kind]) if end > start else empty[kind])
+            yield pa.RecordBatch.from_arrays(wide, [key, *columns.values()])
+
+    return golden.select(key, attributes).mapInArrow(spread, schema)
 
 
 # ------------------------------------------------------------ other resolvers

@@ -45,4 +45,4 @@ def typed_values(long: DataFrame) -> DataFrame:
     fitting = F.coalesce(*[F.when(F.bool_and(f"all_{name}"), F.lit(name)) for name in TYPES])
     types = best.groupBy("attribute").agg(fitting.alias("type"))
     written = F.coalesce(*[F.when(F.col("type") == name, F.col(name).cast("string")) for name in TYPES])
-    return best.join(types, "attribute").select("email", "attribute", "type", written.alias("value"))
+    return best.join(F.broadcast(types), "attribute").select("email", "attribute", "type", written.alias("value"))

@@ -4,7 +4,7 @@ joins of big inputs, and a fixed number of shuffles for family consolidation."""
 import pytest
 from pyspark.sql import functions as F
 
-from attrforge.operators.resolve import consolidate
+from attrforge.operators.resolve import consolidate, widen_map
 from attrforge.plans import analytics, deliveries, family, golden
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -57,3 +57,13 @@ def test_consolidation_shuffles_do_not_grow_with_attributes(spark, width):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_text(golden.golden_record(spark, sf001))
     assert "sourceid" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_a_wide_table_is_filled_without_searching_each_map_for_every_attribute(spark):
+    # Made-up people; many columns, of which each row fills one or none.
+    rows = [(f"p{i}@x.test", {f"a{i}": str(i)} if i % 3 else {}) for i in range(30)]
+    golden = spark.createDataFrame(rows, "email string, attributes map<string,string>").coalesce(1)
+    wide = widen_map(golden, {f"a{i}": f"c{i}" for i in range(30)}, types={"a7": "bigint"})
+    assert "attributes#" in plan_text(wide) and "[a7]" not in plan_text(wide)
+    got = {r.email: {k: v for k, v in r.asDict().items() if k != "email" and v is not None} for r in wide.collect()}
+    assert got == {f"p{i}@x.test": ({f"c{i}": 7 if i == 7 else str(i)} if i % 3 else {}) for i in range(30)}
