@@ -21,12 +21,11 @@ SCORE_DECIMALS = 9
 
 
 def claims(long: DataFrame) -> DataFrame:
-    """Distinct (key, attribute, sourceid, value) with key and value normalized."""
+    """(key, attribute, sourceid, value) with key and value normalized; repeats stay."""
     return (long.select(normalized_key("email").alias("key"), "attribute", "sourceid",
                         trim_spaces("entry").alias("value"))
             .where(F.col("key").isNotNull() & F.col("sourceid").isNotNull()
-                   & F.col("value").isNotNull() & (F.col("value") != ""))
-            .distinct())
+                   & F.col("value").isNotNull() & (F.col("value") != "")))
 
 
 def _trust_lookup(trust: dict[int, float]):
@@ -39,11 +38,11 @@ def _trust_lookup(trust: dict[int, float]):
 def claims_by_value(c: DataFrame) -> DataFrame:
     """Claims grouped per (key, attribute, value) with the list of claiming sources.
 
-    A list holds at most one entry per source, so its length is bounded by
-    the number of sources.
+    A list holds each source once, so its length is bounded by the number of
+    sources; repeated claims are dropped as it is built, in the same shuffle.
     """
     return c.groupBy("key", "attribute", "value").agg(
-        F.array_sort(F.collect_list("sourceid")).alias("sources"))
+        F.array_sort(F.collect_set("sourceid")).alias("sources"))
 
 
 def winning_claims_per_source(by_value: DataFrame, trust: dict[int, float]) -> DataFrame:
@@ -120,19 +119,20 @@ def resolve_by_trust(long: DataFrame, rounds: int = 10, initial: float = 0.8,
     """Per (key, attribute): the value whose sources carry the most trust.
 
     Trust is estimated as in :func:`discover_trust`; the final scoring uses
-    the last round's trust, ties going to the greatest value.
+    the last round's trust, ties going to the greatest value. Values without
+    competitors win as they are; only the others are moved to be compared.
     """
     by_value = _stored_claims(long, work_path)
     _, trust = _run_rounds(by_value, rounds, initial)
     lookup = _trust_lookup(trust)
     score = F.round(F.aggregate("sources", F.lit(0.0).cast("double"),
                                 lambda acc, s: acc + F.element_at(lookup, s)), SCORE_DECIMALS)
-    winners = by_value.groupBy("key", "attribute").agg(
-        F.max(F.struct(score.alias("score"), F.col("value"), F.size("sources").alias("n")))
-        .alias("w"))
-    return winners.select(F.col("key").alias("email"), "attribute", F.col("w.value").alias("value"),
-                          F.col("w.score").alias("score"),
-                          F.col("w.n").cast("bigint").alias("sources"))
+    scored = by_value.select("contested", "key", "attribute", score.alias("score"), "value", F.size("sources").alias("n"))
+    winners = scored.where(F.col("contested")).groupBy("key", "attribute").agg(
+        F.max(F.struct("score", "value", "n")).alias("w")).select("key", "attribute", "w.*")
+    unopposed = scored.where(~F.col("contested")).drop("contested")
+    return unopposed.unionByName(winners).select(
+        F.col("key").alias("email"), "attribute", "value", "score", F.col("n").cast("bigint").alias("sources"))
 
 
 def discover_trust(long: DataFrame, rounds: int = 10, initial: float = 0.8,

@@ -4,6 +4,7 @@ joins of big inputs, and a fixed number of shuffles for family consolidation."""
 import pytest
 from pyspark.sql import functions as F
 
+from attrforge.operators import truth
 from attrforge.operators.resolve import consolidate, widen_map
 from attrforge.plans import analytics, deliveries, family, golden
 
@@ -67,3 +68,11 @@ def test_a_wide_table_is_filled_without_searching_each_map_for_every_attribute(s
     assert "attributes#" in plan_text(wide) and "[a7]" not in plan_text(wide)
     got = {r.email: {k: v for k, v in r.asDict().items() if k != "email" and v is not None} for r in wide.collect()}
     assert got == {f"p{i}@x.test": ({f"c{i}": 7 if i == 7 else str(i)} if i % 3 else {}) for i in range(30)}
+
+
+def test_claims_are_grouped_by_value_in_one_shuffle(spark):
+    rows = spark.createDataFrame([("age", "A@x.test", "5", 2), ("age", "a@x.test", " 5", 1), ("age", "a@x.test", "5", 2)],
+                                 "attribute string, email string, entry string, sourceid long")
+    grouped = truth.claims_by_value(truth.claims(rows))
+    assert plan_text(grouped).count("Exchange hashpartitioning") == 1
+    assert [r.sources for r in grouped.collect()] == [[1, 2]]
