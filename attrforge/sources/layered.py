@@ -74,9 +74,11 @@ class LayeredTable:
         old, first = F.try_element_at("attributes", "attribute"), version.last_layer + 1
         raised = (old.isNull() | (F.col("value") > old)) & (F.col("email").isNotNull() | F.lit(not version.null_key))
         path = run_dir(self.spark, "layers")
-        rising.join(self._rows_of(rising), "email", "left").where(raised).select(
+        changed = rising.join(self._rows_of(rising), "email", "left").where(raised).select(
             "email", "attribute", "value", F.coalesce("in_base", F.lit(False)).alias("in_base"), (F.col("step") + first).alias("layer"),
-            "step", F.greatest(old, "earlier").alias("old_value"), (F.coalesce(F.size("attributes"), F.lit(0)) <= 0).alias("new_key")).write.parquet(path)
+            "step", F.greatest(old, "earlier").alias("old_value"), (F.coalesce(F.size("attributes"), F.lit(0)) <= 0).alias("new_key"))
+        # Without any rows the table need not be read.
+        (changed.limit(0) if rising.isEmpty() else changed).write.parquet(path)
         changes = self.spark.read.parquet(path)
         null_key = version.null_key
         steps = sorted(changes.groupBy("step").agg(F.bool_or(F.col("email").isNull())).collect())
