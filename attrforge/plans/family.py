withdraw_source: group the observations once for both results

Symptom: withdraw_source shuffled about eight times what it read.
Evidence: Publishing the golden table and withdrawing the source each grouped all observations by key and attribute, then by key: four shuffles of 70 to 144 MB, 478 MB in all.
Fix: Store the greatest entry of the source and that of all others per key and attribute, bucketed by key and in order. Both steps then group these rows where they lie.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 959 -> 842 s, shuffle 5.22 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 4280 -> 3420 s, shuffle 34.10 -> 19.26 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 9.21 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 896 -> 854 s, shuffle 4.57 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.27 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -75,15 +75,18 @@ def metadata_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ consolidation
 
 
-def family_long(long: DataFrame) -> DataFrame:
-    """Family rows ready for resolution: normalized key, NULL entries dropped."""
-    return (long.where(F.col("entry").isNotNull())
-            .select("attribute", normalized_key("email").alias("email"), "entry"))
+def family_long(long: DataFrame, normalized: bool = False) -> DataFrame:
+    """Family rows ready for resolution: normalized key, NULL entries dropped.
+
+    ``normalized`` says that the keys already are, so that rows stored by key stay in place.
+    """
+    key = F.col("email") if normalized else normalized_key("email")
+    return long.where(F.col("entry").isNotNull()).select("attribute", key.alias("email"), "entry")
 
 
-def consolidate_family_frame(long: DataFrame) -> DataFrame:
+def consolidate_family_frame(long: DataFrame, normalized: bool = False) -> DataFrame:
     """Family golden record in map form: one ``MAP<attribute, value>`` per normalized key."""
-    return consolidate(family_long(long))
+    return consolidate(family_long(long, normalized))
 
 
 def unique_column_names(spark: SparkSession, attributes: DataFrame) -> dict[str, str]:

@@ -18,16 +18,34 @@ from attrforge.workspace import run_database, run_dir, run_together, table_path
 # ---------------------------------------------------------------- sources
 
 
-def withdraw(table: LayeredTable, observations: DataFrame, source: int) -> DataFrame:
+def store_greatest_entries(observations: DataFrame, source: int, name: str) -> DataFrame:
+    """Store the greatest entry of one source and that of all others, per normalized key and attribute.
+
+    These rows resolve to the same values as all observations, with and without the source. The table
+    ``name`` is bucketed by key, so that grouping them by key or by key and attribute moves nothing, and
+    in order, so that it hardly sorts.
+    """
+    spark = observations.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (observations.where("entry IS NOT NULL")
+     .groupBy(normalized_key("email").alias("email"), "attribute", F.col("sourceid").eqNullSafe(source).alias("own"))
+     .agg(F.max("entry").alias("entry"), F.min("sourceid").alias("sourceid")).drop("own")
+     .repartition(buckets, "email").write.format("parquet").bucketBy(buckets, "email").sortBy("email", "attribute").saveAsTable(name))
+    return spark.table(name)
+
+
+def withdraw(table: LayeredTable, observations: DataFrame, source: int, normalized: bool = False) -> DataFrame:
     """Take one source's support out of a golden table that ``observations`` were merged into.
 
     Every value falls back to the greatest entry of the other sources, or goes. One aggregation finds
     both, and only the values that change are written. Returns email, attribute, old_value, new_value
-    and key_removed, true where the key is left without any row.
+    and key_removed, true where the key is left without any row. ``normalized`` says that the keys of
+    ``observations`` already are, so that rows stored by key stay in place.
     """
     spark = table.spark
+    key = F.col("email") if normalized else normalized_key("email")
     others = F.when(~F.col("sourceid").eqNullSafe(source), F.col("entry"))
-    values = (observations.groupBy(normalized_key("email").alias("email"), "attribute")
+    values = (observations.groupBy(key.alias("email"), "attribute")
               .agg(F.max("entry").alias("old_value"), F.max(others).alias("new_value")).where("old_value IS NOT NULL"))
     changed = F.when(~F.col("old_value").eqNullSafe(F.col("new_value")), F.struct("attribute", "old_value", "new_value"))
     path = run_dir(spark, "withdrawn")
@@ -42,8 +60,10 @@ def withdraw(table: LayeredTable, observations: DataFrame, source: int) -> DataF
 
 def withdraw_source(spark: SparkSession, data_dir: str, source: int = 1419) -> DataFrame:
     """Publish the family golden table, withdraw a source from it and report what changed."""
-    rows = family(spark, data_dir)
-    return withdraw(publish_golden(spark, run_database(spark, "withdraw"), "golden", consolidate_family_frame(rows)), rows, source)
+    db = run_database(spark, "withdraw")
+    rows = store_greatest_entries(family(spark, data_dir), source, f"{db}.greatest_entries")
+    table = publish_golden(spark, db, "golden", consolidate_family_frame(rows, normalized=True))
+    return withdraw(table, rows, source, normalized=True)
 
 
 # ----------------------------------------------------------------- people

@@ -45,6 +45,26 @@ def test_a_withdrawn_source_comes_back_when_its_rows_are_merged_again(spark):
     assert maps(table.read()) == before
 
 
+def test_stored_greatest_entries_resolve_like_all_observations_and_stay_in_place(spark):
+    # Made-up observations with repeats, missing keys, entries and sources.
+    rows = spark.createDataFrame([
+        ("age", "A ", "40", 7), ("age", "a", "40", 7), ("age", "a", "30", None), ("age", "a", "31", 8), ("age", "a", None, 9), ("sex", "a", "m", 7),
+        ("sex", "a", "m", 8), ("city", "b", "Oslo", 7), ("age", None, "5", 7), ("age", None, "4", None), ("age", "c", None, 7)], LONG)
+    database = run_database(spark, "greatest")
+    stored = upkeep.store_greatest_entries(rows, 7, f"{database}.entries")
+    assert stored.count() == 7
+    golden = consolidate_family_frame(stored, normalized=True)
+    assert "Exchange" not in golden._jdf.queryExecution().executedPlan().toString()
+    assert maps(golden) == maps(consolidate_family_frame(rows)) == {"a": {"age": "40", "sex": "m"}, "b": {"city": "Oslo"}, None: {}}
+    results = []
+    for name, observations, normalized in (("raw", rows, False), ("stored", stored, True)):
+        table = deliveries.publish_golden(spark, database, name, consolidate_family_frame(observations, normalized))
+        changed = upkeep.withdraw(table, observations, 7, normalized)
+        results.append((sorted(map(tuple, changed.collect())), maps(table.read())))
+    assert results[0] == results[1] == (
+        [("a", "age", "40", "31", False), ("b", "city", "Oslo", None, True)], {"a": {"age": "31", "sex": "m"}, None: {}})
+
+
 @pytest.fixture()
 def store(spark, tmp_path):
     """A made-up store that holds x@a.test in several spellings, in broken lines too."""
