@@ -49,7 +49,9 @@ class LayeredTable:
 
     def _rows_of(self, keys: DataFrame) -> DataFrame:
         """Current attributes of the given keys, and whether the base holds them."""
-        return self.spark.sql(_rows_sql(self._version())).join(keys.select("email").distinct(), "email", "left_semi")
+        # The session of the keys is the one that can name them in a query.
+        return keys.sparkSession.sql(_rows_sql(self._version(), "AND email IN (SELECT email FROM {keys})"),
+                                     keys=keys.select("email").distinct())
 
     def read(self) -> DataFrame:
         return self.spark.table(self.view)
@@ -129,23 +131,24 @@ class LayeredTable:
             f"SELECT email, attributes FROM ({_rows_sql(version)}) WHERE cardinality(attributes) > 0{null_key}")
 
 
-def _rows_sql(version: _Version) -> str:
+def _rows_sql(version: _Version, wanted: str = "") -> str:
     """All non-NULL keys: those of the base with their changes, then those only layers hold.
 
-    Keys that lost all their values are among them, with an empty map.
+    Keys that lost all their values are among them, with an empty map. ``wanted`` is a further condition
+    on the keys. Both halves use the same columns of ``changed``, so that Spark gathers the changes once.
     """
     if not version.last_layer:
-        return f"SELECT email, attributes, TRUE AS in_base FROM {version.base} WHERE email IS NOT NULL"
+        return f"SELECT email, attributes, TRUE AS in_base FROM {version.base} WHERE email IS NOT NULL {wanted}"
     return f"""
         WITH latest AS (
             SELECT email, attribute, max_by(value, layer) AS value, bool_or(in_base) AS in_base
-            FROM {version.base}_layers WHERE layer <= {version.last_layer} AND email IS NOT NULL GROUP BY email, attribute),
+            FROM {version.base}_layers WHERE layer <= {version.last_layer} AND email IS NOT NULL {wanted} GROUP BY email, attribute),
         changed AS (
             SELECT email, bool_or(in_base) AS in_base, map_from_entries(collect_list(struct(attribute, value))) AS changes
             FROM latest GROUP BY email)
-        SELECT b.email, CASE WHEN c.email IS NULL THEN b.attributes ELSE
+        SELECT b.email, CASE WHEN c.in_base IS NULL THEN b.attributes ELSE
                    map_filter(map_concat(map_filter(b.attributes, (k, v) -> NOT map_contains_key(c.changes, k)), c.changes),
                               (k, v) -> v IS NOT NULL) END AS attributes, TRUE AS in_base
-        FROM {version.base} b LEFT JOIN changed c ON b.email = c.email WHERE b.email IS NOT NULL
+        FROM (SELECT * FROM {version.base} WHERE email IS NOT NULL {wanted}) b LEFT JOIN changed c ON b.email = c.email
         UNION ALL
         SELECT email, map_filter(changes, (k, v) -> v IS NOT NULL), in_base FROM changed WHERE NOT in_base"""

@@ -1,6 +1,7 @@
 """Golden tables that are changed layer by layer, over a few made-up rows."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,17 @@ def test_a_merge_writes_only_what_changes(spark, table):
     assert spark.table(f"{table.database}.golden__v1_layers").count() == 1
 
 
+def test_changes_are_read_once_for_keys_with_and_without_a_base_row(spark, table):
+    table.merge(spark.createDataFrame([("a", "age", "50", 0), ("c", "age", "9", 0), ("d", "age", "8", 0), (None, "age", "1", 0)], CLAIMS))
+    some = table._rows_of(spark.newSession().createDataFrame([("a",), ("c",), ("c",), ("x",), (None,)], "email string"))
+    assert {r.email: (r.attributes, r.in_base) for r in some.collect()} == {"a": ({"age": "50", "sex": "m"}, True), "c": ({"age": "9"}, False)}
+    whole = table.read()
+    assert {r.email for r in whole.collect()} == {"a", "b", "c", "d", None}
+    for frame in (some, whole):
+        ran = frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert len(re.findall(r"FileScan parquet \S*golden__v1_layers", ran)) == 1
+
+
 def test_a_stale_layer_of_a_failed_merge_is_never_seen(spark, table):
     spark.createDataFrame([("a", "age", "99", True, 1)], "email string, attribute string, value string, in_base boolean, layer long") \
         .write.parquet(path := run_dir(spark, "stale"))
